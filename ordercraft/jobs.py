@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.plans import reports
+from ordercraft.plans import analytics, reports
 from ordercraft.sources.tables import read_tables
 
 RFM_AS_OF = dt.date(2025, 1, 1)
@@ -91,3 +91,71 @@ def region_share_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def weekday_sales_pattern(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekday_sales_pattern(read_tables(spark, root))
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_totals(read_tables(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.basket_size_distribution(read_tables(spark, root))
+
+
+def ship_delay_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ship_delay_by_mode(read_tables(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_cohort_retention(read_tables(spark, root))
+
+
+def repeat_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_purchase_intervals(read_tables(spark, root))
+
+
+def pareto_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.pareto_customers(read_tables(spark, root))
+
+
+def discount_band_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.discount_band_profitability(read_tables(spark, root))
+
+
+def loss_making_products(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.loss_making_products(read_tables(spark, root))
+
+
+def rolling_90day_sales(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_90day_sales(read_tables(spark, root))
+
+
+def moving_average_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.moving_average_monthly_sales(read_tables(spark, root))
+
+
+def top_products_per_region_year(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_products_per_region_year(read_tables(spark, root))
+
+
+def sales_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sales_quantiles_by_category(read_tables(spark, root))
+
+
+def line_outliers_by_sub_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.line_outliers_by_sub_category(read_tables(spark, root))
+
+
+def customer_value_migration(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_value_migration(read_tables(spark, root))
+
+
+def rfm_quintile_scores(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rfm_quintile_scores(read_tables(spark, root))
+
+
+def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_lifetime_summary(read_tables(spark, root))
+
+
+def sub_category_margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sub_category_margin_trend(read_tables(spark, root))

@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_rows, rows_of_spark
 from conftest import data_dir, duck
 from ordercraft import jobs
+from ordercraft.plans import analytics_sql as asql
 from ordercraft.plans import reports_sql as sql
 
 CASES = {
@@ -26,6 +27,23 @@ CASES = {
     "top_customers": (jobs.top_customers, sql.TOP_CUSTOMERS),
     "yoy_growth_by_region_category": (jobs.yoy_growth_by_region_category,
                                       sql.YOY_GROWTH_BY_REGION_CATEGORY),
+    "order_totals": (jobs.order_totals, asql.ORDER_TOTALS),
+    "basket_size_distribution": (jobs.basket_size_distribution, asql.BASKET_SIZE_DISTRIBUTION),
+    "ship_delay_by_mode": (jobs.ship_delay_by_mode, asql.SHIP_DELAY_BY_MODE),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, asql.CUSTOMER_COHORT_RETENTION),
+    "repeat_purchase_intervals": (jobs.repeat_purchase_intervals, asql.REPEAT_PURCHASE_INTERVALS),
+    "pareto_customers": (jobs.pareto_customers, asql.PARETO_CUSTOMERS),
+    "discount_band_profitability": (jobs.discount_band_profitability, asql.DISCOUNT_BAND_PROFITABILITY),
+    "loss_making_products": (jobs.loss_making_products, asql.LOSS_MAKING_PRODUCTS),
+    "rolling_90day_sales": (jobs.rolling_90day_sales, asql.ROLLING_90DAY_SALES),
+    "moving_average_monthly_sales": (jobs.moving_average_monthly_sales, asql.MOVING_AVERAGE_MONTHLY_SALES),
+    "top_products_per_region_year": (jobs.top_products_per_region_year, asql.TOP_PRODUCTS_PER_REGION_YEAR),
+    "sales_quantiles_by_category": (jobs.sales_quantiles_by_category, asql.SALES_QUANTILES_BY_CATEGORY),
+    "line_outliers_by_sub_category": (jobs.line_outliers_by_sub_category, asql.LINE_OUTLIERS_BY_SUB_CATEGORY),
+    "customer_value_migration": (jobs.customer_value_migration, asql.CUSTOMER_VALUE_MIGRATION),
+    "rfm_quintile_scores": (jobs.rfm_quintile_scores, asql.RFM_QUINTILE_SCORES),
+    "customer_lifetime_summary": (jobs.customer_lifetime_summary, asql.CUSTOMER_LIFETIME_SUMMARY),
+    "sub_category_margin_trend": (jobs.sub_category_margin_trend, asql.SUB_CATEGORY_MARGIN_TREND),
     "region_segment_mix": (jobs.region_segment_mix, sql.REGION_SEGMENT_MIX),
     "region_share_by_month": (jobs.region_share_by_month, sql.REGION_SHARE_BY_MONTH),
     "weekday_sales_pattern": (jobs.weekday_sales_pattern, sql.WEEKDAY_SALES_PATTERN),
