@@ -12,8 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordercraft.operators import load, quality
 from ordercraft.plans import analytics, reports
-from ordercraft.sources.tables import read_tables
+from ordercraft.session import job_dir
+from ordercraft.sources import export as export_source
+from ordercraft.sources.store import TableStore
+from ordercraft.sources.tables import read_table, read_tables
 
 RFM_AS_OF = dt.date(2025, 1, 1)
 REPORT_START = dt.date(2023, 1, 1)
@@ -159,3 +163,95 @@ def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def sub_category_margin_trend(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sub_category_margin_trend(read_tables(spark, root))
+
+
+# ---- loading the flat export -------------------------------------------------
+
+def _export(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "order_export")
+
+
+def conform_export(spark: SparkSession, root: str) -> DataFrame:
+    return export_source.conform_export(_export(spark, root))
+
+
+def export_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the export, written to a quarantine folder and read back."""
+    out = job_dir(spark, "export_violations", fresh=True)
+    quality.export_violations(_export(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def dedupe_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return load.dedupe_export_lines(_export(spark, root))
+
+
+def dim_regions_from_export(spark: SparkSession, root: str) -> DataFrame:
+    return load.dim_regions_from_export(_export(spark, root))
+
+
+def dim_customers_from_export(spark: SparkSession, root: str) -> DataFrame:
+    return load.dim_customers_from_export(_export(spark, root))
+
+
+def dim_products_from_export(spark: SparkSession, root: str) -> DataFrame:
+    return load.dim_products_from_export(_export(spark, root))
+
+
+def fact_lines_from_export(spark: SparkSession, root: str) -> DataFrame:
+    return load.fact_lines_from_export(_export(spark, root))
+
+
+def load_star_from_export(spark: SparkSession, root: str) -> DataFrame:
+    """The all-or-nothing load into a fresh store; the status of each table."""
+    store = TableStore(spark, job_dir(spark, "star", fresh=True))
+    return load.load_star(_export(spark, root), store, reset=True).status
+
+
+def load_export_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    base = job_dir(spark, "star_quarantine", fresh=True)
+    store = TableStore(spark, f"{base}/store")
+    t = load.load_with_quarantine(_export(spark, root), store, f"{base}/quarantine")
+    return t.sales_orders
+
+
+def insert_ignore_lines(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, job_dir(spark, "insert_ignore", fresh=True))
+    lines = read_table(spark, root, "sales_orders")
+    store.publish({"sales_orders": load.insert_ignore_lines(lines, _export(spark, root))})
+    return store.read("sales_orders")
+
+
+def incremental_export_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per-file load of the export into a copy of the given star tables."""
+    base = job_dir(spark, "incremental_load", fresh=True)
+    store = TableStore(spark, f"{base}/store")
+    load.initial_tables(read_tables(spark, root), store)
+    return load.incremental_load(_export(spark, root), store, f"{base}/quarantine")
+
+
+def export_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.export_key_conflicts(_export(spark, root))
+
+
+def export_row_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.export_row_id_conflicts(_export(spark, root))
+
+
+def export_batch_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.export_batch_reconciliation(_export(spark, root),
+                                               read_table(spark, root, "sales_orders"))
+
+
+# ---- checks of the star tables ----------------------------------------------
+
+def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_lines(read_tables(spark, root))
+
+
+def namesake_customers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.namesake_customers(read_tables(spark, root, ("customers",)))
+
+
+def dormant_customers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dormant_customers(read_tables(spark, root, ("customers", "sales_orders")))
