@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.operators import load, quality
+from pyspark.sql import functions as F
+
+from ordercraft.operators import audit, changes, customers, load, quality
 from ordercraft.plans import analytics, reports
 from ordercraft.session import job_dir
 from ordercraft.sources import export as export_source
@@ -255,3 +257,130 @@ def namesake_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def dormant_customers(spark: SparkSession, root: str) -> DataFrame:
     return quality.dormant_customers(read_tables(spark, root, ("customers", "sales_orders")))
+
+
+# ---- change feeds and mutations --------------------------------------------------
+
+CHANGE_TABLES = ("sales_orders", "line_changes", "sales_audit_log")
+DELETE_BEFORE = dt.date(2020, 1, 1)
+AS_OF = dt.datetime(2022, 1, 1, 0, 0, 0)
+
+
+def _changes(spark: SparkSession, root: str):
+    return (read_table(spark, root, "sales_orders"), read_table(spark, root, "line_changes"),
+            read_table(spark, root, "sales_audit_log"))
+
+
+def apply_line_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the feed and publish the snapshot, its audit rows and the
+    rejected changes together as one version."""
+    lines, feed, log = _changes(spark, root)
+    new_lines, audit_rows, rejected = changes.apply_line_changes(lines, feed, log)
+    store = TableStore(spark, job_dir(spark, "line_changes", fresh=True))
+    store.publish({"sales_orders": new_lines, "sales_audit_log": log.unionByName(audit_rows),
+                   "rejected_changes": rejected,
+                   "applied_changes": changes.dedupe_change_deliveries(feed).select("change_seq")})
+    return store.read("sales_orders")
+
+
+def audit_sales_changes(spark: SparkSession, root: str) -> DataFrame:
+    lines, feed, log = _changes(spark, root)
+    store = TableStore(spark, job_dir(spark, "audit", fresh=True))
+    store.publish({"sales_audit_log": log})
+    rows = changes.audit_sales_changes(lines, feed, log)
+    path = store.write_part("sales_audit_log", rows, "feed")
+    store.publish(appends={"sales_audit_log": [path]})
+    return spark.read.parquet(path)
+
+
+def insert_new_lines(spark: SparkSession, root: str) -> DataFrame:
+    lines, feed, _ = _changes(spark, root)
+    status, appended = changes.insert_new_lines(lines, feed)
+    store = TableStore(spark, job_dir(spark, "insert_new_lines", fresh=True))
+    store.publish({"sales_orders": appended, "insert_status": status})
+    return store.read("insert_status")
+
+
+def dedupe_change_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return changes.dedupe_change_deliveries(read_table(spark, root, "line_changes"))
+
+
+def latest_line_state(spark: SparkSession, root: str) -> DataFrame:
+    return changes.latest_line_state(read_table(spark, root, "line_changes"))
+
+
+def late_change_report(spark: SparkSession, root: str) -> DataFrame:
+    return changes.late_change_report(read_table(spark, root, "line_changes"))
+
+
+def bulk_discount(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, job_dir(spark, "bulk_discount", fresh=True))
+    store.publish({"sales_orders": changes.bulk_discount(read_tables(spark, root))})
+    return store.read("sales_orders")
+
+
+def delete_lines_where(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, job_dir(spark, "delete_lines", fresh=True))
+    lines = read_table(spark, root, "sales_orders")
+    store.publish({"sales_orders": changes.delete_lines_where(lines, DELETE_BEFORE)})
+    return store.read("sales_orders")
+
+
+def delete_blockers(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, ("customers", "sales_orders"))
+    doomed = t.customers.where(F.col("region_id").isNull())
+    return changes.delete_blockers(t.sales_orders, doomed, "customer_id")
+
+
+def reference_change_batch(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, job_dir(spark, "crud_batch", fresh=True))
+    t = read_tables(spark, root)
+    load.initial_tables(t, store)
+
+    def publish(tables, changed):
+        store.publish({name: tables.get(name) for name in changed})
+
+    changes.reference_change_batch(t, publish)
+    return store.read("sales_orders")
+
+
+# ---- the audit trail ---------------------------------------------------------------
+
+def audit_activity_by_user(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_activity_by_user(read_table(spark, root, "sales_audit_log"))
+
+
+def line_sales_history(spark: SparkSession, root: str) -> DataFrame:
+    return audit.line_sales_history(read_table(spark, root, "sales_audit_log"))
+
+
+def sales_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return audit.sales_as_of(read_table(spark, root, "sales_orders"),
+                             read_table(spark, root, "sales_audit_log"), AS_OF)
+
+
+def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_consistency_check(read_table(spark, root, "sales_audit_log"),
+                                         read_table(spark, root, "sales_orders"))
+
+
+# ---- customers ----------------------------------------------------------------------
+
+def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, job_dir(spark, "customers", fresh=True))
+    merged = customers.upsert_customers(read_table(spark, root, "customers"),
+                                        read_table(spark, root, "customer_updates"))
+    store.publish({"customers": merged})
+    return store.read("customers")
+
+
+def customer_scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, job_dir(spark, "customer_history", fresh=True))
+    history = customers.customer_scd2_history(read_table(spark, root, "customers"),
+                                              read_table(spark, root, "customer_updates"))
+    store.publish({"customer_history": history})
+    return store.read("customer_history")
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_identity_groups(read_table(spark, root, "customers"))
