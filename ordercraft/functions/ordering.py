@@ -10,7 +10,9 @@ need, so no task holds more than its share.
 
 Only the per-slice count table (one row per slice and partition key present in
 it) crosses tasks; Spark joins it back and adaptive execution broadcasts it when
-it measures small.
+it measures small. The input is written once to the checkpoint folder with its
+slice assignment, which costs one write of the rows being numbered (these are
+aggregated results in every report that uses it).
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordercraft.session import work_root
+
 
 def _slices(df: DataFrame) -> int:
     conf = df.sparkSession.conf
@@ -38,8 +42,13 @@ def row_numbers(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
     """
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
     n = slices or _slices(df)
+    work_root(df.sparkSession)
+    # The slice of a row is where range partitioning put it. It is written out
+    # once (a reliable checkpoint), so the local numbers and the per-slice
+    # counts below are computed from the same assignment.
     ranged = (df.repartitionByRange(n, *keys)
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
     local_w = Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     aggs = [F.count(F.lit(1)).alias("_n")]
