@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ordercraft.operators import audit, changes, customers, load, quality
-from ordercraft.plans import analytics, reports
+from ordercraft.operators import audit, changes, customers, layout, load, quality
+from ordercraft.plans import analytics, publish, reports
 from ordercraft.session import job_dir
 from ordercraft.sources import export as export_source
 from ordercraft.sources.store import TableStore
@@ -384,3 +384,25 @@ def customer_scd2_history(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_identity_groups(read_table(spark, root, "customers"))
+
+
+# ---- stored results ----------------------------------------------------------------
+
+def materialize_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI snapshot at a fixed place under the work folder, replaced on every run."""
+    return publish.materialize_kpi(read_tables(spark, root),
+                                   TableStore(spark, job_dir(spark, "kpi_snapshot")))
+
+
+def reporting_run(spark: SparkSession, root: str) -> DataFrame:
+    base = job_dir(spark, "reporting_run", fresh=True)
+    return publish.reporting_run(read_tables(spark, root), TableStore(spark, f"{base}/reports"),
+                                 TableStore(spark, job_dir(spark, "kpi_snapshot")),
+                                 RFM_AS_OF, REPORT_START, REPORT_END)
+
+
+def write_sales_layout(spark: SparkSession, root: str) -> DataFrame:
+    base = job_dir(spark, "sales_layout", fresh=True)
+    layout.write_sales_layout(read_table(spark, root, "sales_orders"), f"{base}/sales_orders")
+    layout.write_customers_by_region(read_table(spark, root, "customers"), f"{base}/customers")
+    return layout.read_sales_layout(spark, f"{base}/sales_orders")
