@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators import audit, changes, customers, layout, load, quality
-from ordercraft.plans import analytics, publish, reports
+from ordercraft.plans import analytics, approx, mining, models, publish, reports
 from ordercraft.session import job_dir
 from ordercraft.sources import export as export_source
 from ordercraft.sources.store import TableStore
@@ -406,3 +406,37 @@ def write_sales_layout(spark: SparkSession, root: str) -> DataFrame:
     layout.write_sales_layout(read_table(spark, root, "sales_orders"), f"{base}/sales_orders")
     layout.write_customers_by_region(read_table(spark, root, "customers"), f"{base}/customers")
     return layout.read_sales_layout(spark, f"{base}/sales_orders")
+
+
+# ---- mining, sketches and models ------------------------------------------------------
+
+def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return mining.product_pair_affinity(read_tables(spark, root, ("sales_orders",)))
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return mining.frequent_itemsets(read_tables(spark, root))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(read_tables(spark, root, ("sales_orders",)))
+
+
+def approx_sales_percentiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_sales_percentiles_by_category(read_tables(spark, root))
+
+
+def approx_top_products_by_quantity(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products_by_quantity(read_tables(spark, root, ("sales_orders",)))
+
+
+def discount_margin_regression(spark: SparkSession, root: str) -> DataFrame:
+    return models.discount_margin_regression(read_tables(spark, root))
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_kmeans_segments(read_tables(spark, root), RFM_AS_OF)
+
+
+def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.monthly_sales_forecast(read_tables(spark, root))
