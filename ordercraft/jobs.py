@@ -440,3 +440,7 @@ def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.monthly_sales_forecast(read_tables(spark, root))
+
+
+def star_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.star_constraint_violations(read_tables(spark, root))

@@ -134,7 +134,10 @@ def check_unique(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Repeated primary keys and unique columns (NULLs are not compared)."""
     out = None
     for cols in [spec.key] + [[u] for u in spec.unique]:
-        dup = (df.where(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False))
+        any_null = F.lit(False)
+        for c in cols:
+            any_null = any_null | F.col(c).isNull()
+        dup = (df.where(~any_null)
                .groupBy(*cols).count().where(F.col("count") > 1)
                .select(F.lit(spec.name).alias("table_name"), F.lit("unique").alias("rule"),
                        F.lit(",".join(cols)).alias("column_name"),
@@ -220,3 +223,15 @@ def export_batch_reconciliation(export: DataFrame, lines: DataFrame) -> DataFram
                  F.count(F.when(F.col("_bad"), 1)).alias("violating_lines"),
                  F.count(F.when(F.col("_known"), 1)).alias("known_lines"),
                  F.count(F.when(late, 1)).alias("late_lines")))
+
+
+def star_constraint_violations(t: Tables) -> DataFrame:
+    """Every declared rule the four star tables break: NOT NULL, unique keys and
+    names, allowed values, text widths and foreign keys, one row each as
+    (table_name, rule, column_name, row_key, value)."""
+    from ordercraft.schema import SPECS, STAR_TABLES
+    out = None
+    for name in STAR_TABLES:
+        found = check_table(t, SPECS[name])
+        out = found if out is None else out.unionByName(found)
+    return out

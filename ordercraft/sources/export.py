@@ -60,19 +60,23 @@ def read_export_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     """Read export CSV files (one per month, with a header) as text.
 
     Every cell is read as a string against the declared header; ``source_file``
-    is the file's name and ``line_no`` numbers the lines over all files in
-    (file name, position in file) order. Quoted fields with doubled quotes are
-    read as one value.
+    is the file's name (or the ``source_file=`` folder the file sits in, as
+    ``write_export_csv`` lays files out) and ``line_no`` numbers the lines over
+    all files in (file name, position in file) order. Quoted fields with
+    doubled quotes are read as one value.
     """
     schema = T.StructType([T.StructField(CSV_HEADERS[c], T.StringType()) for c in FILE_COLUMNS])
     raw = (spark.read.schema(schema)
            .option("header", True).option("encoding", encoding)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
            .option("enforceSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
+    name = (F.coalesce(F.col("source_file"), F.col("_metadata.file_name"))
+            if "source_file" in raw.columns else F.col("_metadata.file_name"))
     raw = raw.select(
         *[F.col(f"`{CSV_HEADERS[c]}`").alias(c) for c in FILE_COLUMNS],
-        F.col("_metadata.file_name").alias("source_file"),
+        name.alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
     numbered = ordering.row_numbers(
@@ -87,6 +91,7 @@ def write_export_csv(export: DataFrame, path: str) -> None:
     (out.repartition("source_file").sortWithinPartitions("source_file")
      .write.mode("overwrite").partitionBy("source_file")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").csv(path))
 
 
