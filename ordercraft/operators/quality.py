@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.schema import CATEGORIES, SEGMENTS, SHIP_MODES, TableSpec, Tables
-from ordercraft.sources.export import (FILE_COLUMNS, TEXT_LIMITS, TYPED_COLUMNS,
-                                       typed_cell, blank_to_null)
+from ordercraft.sources.export import (FILE_COLUMNS, RAW, TEXT_LIMITS, TYPED_COLUMNS,
+                                       blank_to_null, typed_cell, typed_with_text)
 
 VIOLATION_SCHEMA = "line_no bigint, rule string, column_name string, value string"
 
@@ -26,10 +26,12 @@ def _violation(cond: Column, rule: str, column: str, value: Column | None) -> Co
                                  v.alias("value")))
 
 
-def export_rule_checks(export: DataFrame) -> list[Column]:
-    """One nullable struct per (rule, column) for a raw export line."""
+def export_rule_checks() -> list[Column]:
+    """One nullable struct per (rule, column), over ``typed_with_text`` columns."""
     checks = []
-    cell = {c: blank_to_null(F.col(c)) for c in FILE_COLUMNS}
+    raw = {c: F.col(RAW + c) for c in FILE_COLUMNS}
+    cell = {c: blank_to_null(raw[c]) for c in FILE_COLUMNS}
+    bad = F.col("bad_columns")
     for c in EXPORT_REQUIRED:
         checks.append(_violation(cell[c].isNull(), "not_null", c, None))
     checks.append(_violation(cell["customer_id"].isNotNull() & cell["customer_name"].isNull(),
@@ -37,36 +39,36 @@ def export_rule_checks(export: DataFrame) -> list[Column]:
     checks.append(_violation(cell["product_id"].isNotNull() & cell["product_name"].isNull(),
                              "not_null", "product_name", None))
     for c in TYPED_COLUMNS:
-        checks.append(_violation(cell[c].isNotNull() & typed_cell(c, cell[c]).isNull(), "type", c,
-                                 F.col(c)))
-    for c, limit in TEXT_LIMITS.items():
-        checks.append(_violation(F.length(cell[c]) > limit, "length", c, F.col(c)))
+        checks.append(_violation(F.array_contains(bad, c), "type", c, raw[c]))
+    for c in TEXT_LIMITS:
+        checks.append(_violation(F.array_contains(bad, c), "length", c, raw[c]))
     for c, allowed in EXPORT_DOMAINS.items():
-        checks.append(_violation(cell[c].isNotNull() & ~cell[c].isin(allowed), "domain", c,
-                                 F.col(c)))
+        checks.append(_violation(cell[c].isNotNull() & ~cell[c].isin(allowed), "domain", c, raw[c]))
     return checks
 
 
+def _found() -> Column:
+    return F.array_compact(F.array(*export_rule_checks()))
+
+
 def export_violations(export: DataFrame) -> DataFrame:
     """Every (line, rule, column) the raw export breaks; clean lines give no row.
 
     Repeated keys are not violations: first line wins on load.
     """
-    found = F.filter(F.array(*export_rule_checks(export)), lambda x: x.isNotNull())
-    return (export.select("line_no", F.explode(found).alias("v"))
+    return (typed_with_text(export).select("line_no", F.explode(_found()).alias("v"))
             .select("line_no", "v.rule", "v.column_name", "v.value"))
 
 
 def violating_lines(export: DataFrame) -> DataFrame:
     """``line_no`` of every export line with at least one violation."""
-    found = F.filter(F.array(*export_rule_checks(export)), lambda x: x.isNotNull())
-    return export.where(F.size(found) > 0).select("line_no")
+    return typed_with_text(export).where(F.size(_found()) > 0).select("line_no")
 
 
 def valid_lines(export: DataFrame) -> DataFrame:
-    """Export lines without any violation; a narrow filter, no join."""
-    found = F.filter(F.array(*export_rule_checks(export)), lambda x: x.isNotNull())
-    return export.where(F.size(found) == 0)
+    """Export lines without any violation (raw text); a narrow filter, no join."""
+    return (typed_with_text(export).where(F.size(_found()) == 0)
+            .select("line_no", "source_file", *[F.col(RAW + c).alias(c) for c in FILE_COLUMNS]))
 
 
 def orphan_lines(t: Tables) -> DataFrame:
@@ -124,7 +126,7 @@ def check_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
                                  F.col(c).cast("string")))
     for c, limit in spec.max_length.items():
         checks.append(_violation(F.length(F.col(c)) > limit, "length", c, F.col(c)))
-    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    found = F.array_compact(F.array(*checks))
     return (df.select(_key_text(spec).alias("row_key"), F.explode(found).alias("v"))
             .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "row_key",
                     "v.value"))

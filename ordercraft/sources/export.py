@@ -115,26 +115,40 @@ def typed_cell(name: str, text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(kind))
 
 
+RAW = "_raw_"
+
+
+def typed_with_text(export: DataFrame) -> DataFrame:
+    """Typed cells, ``bad_columns`` and the original text of every file column
+    (as ``_raw_<column>``).
+
+    Each cell is parsed once: the first projection types the cells, the second
+    compares typed values with their text, so neither repeats the parsing.
+    """
+    raw = export.select("line_no", "source_file", *[F.col(c).alias(RAW + c) for c in FILE_COLUMNS])
+    cells = []
+    for c in FILE_COLUMNS:
+        text = blank_to_null(F.col(RAW + c))
+        cells.append((typed_cell(c, text) if c in TYPED_COLUMNS else text).alias(c))
+    typed = raw.select("*", *cells)
+    bad = []
+    for c in sorted(FILE_COLUMNS):   # names in sorted order, so the list needs no sort
+        text = blank_to_null(F.col(RAW + c))
+        if c in TYPED_COLUMNS:
+            bad.append(F.when(text.isNotNull() & F.col(c).isNull(), F.lit(c)))
+        elif c in TEXT_LIMITS:
+            bad.append(F.when(F.length(F.col(c)) > TEXT_LIMITS[c], F.lit(c)))
+    return typed.select("*", F.array_compact(F.array(*bad)).alias("bad_columns"))
+
+
 def conform_export(export: DataFrame) -> DataFrame:
     """Type every export line; ``bad_columns`` names the cells that failed.
 
     Text stays exactly as given ('' becomes NULL). A typed cell that does not
     parse or fit becomes NULL; text longer than its column's limit is kept but
-    named. The projection is narrow: no shuffle, one pass.
+    named. Narrow projections only: no shuffle, one pass.
     """
-    cols, bad = [], []
-    for c in FILE_COLUMNS:
-        text = blank_to_null(F.col(c))
-        if c in TYPED_COLUMNS:
-            typed = typed_cell(c, text)
-            cols.append(typed.alias(c))
-            bad.append(F.when(text.isNotNull() & typed.isNull(), F.lit(c)))
-        else:
-            cols.append(text.alias(c))
-            if c in TEXT_LIMITS:
-                bad.append(F.when(F.length(text) > TEXT_LIMITS[c], F.lit(c)))
-    bad_columns = F.array_sort(F.filter(F.array(*bad), lambda x: x.isNotNull()))
-    return export.select("line_no", "source_file", *cols, bad_columns.alias("bad_columns"))
+    return typed_with_text(export).select("line_no", "source_file", *FILE_COLUMNS, "bad_columns")
 
 
 def file_month(source_file: Column) -> Column:
