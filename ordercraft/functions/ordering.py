@@ -10,9 +10,11 @@ need, so no task holds more than its share.
 
 Only the per-slice count table (one row per slice and partition key present in
 it) crosses tasks; Spark joins it back and adaptive execution broadcasts it when
-it measures small. The input is written once to the checkpoint folder with its
-slice assignment, which costs one write of the rows being numbered (these are
-aggregated results in every report that uses it).
+it measures small. The input is first written once to the shared checkpoint
+folder, so its upstream work runs once and every branch reads the same rows
+(the inputs are aggregated results in every report that uses these helpers).
+Inputs with at most ``SINGLE_TASK_ROWS`` rows, checked on that copy, are
+numbered by one ordinary window.
 """
 
 from __future__ import annotations
@@ -25,30 +27,50 @@ from pyspark.sql import functions as F
 from ordercraft.session import work_root
 
 
+# Inputs up to this many rows are numbered by one window in one task: a size
+# bound checked on the materialised input, below which slicing costs more than
+# it saves.
+SINGLE_TASK_ROWS = 200_000
+
+
 def _slices(df: DataFrame) -> int:
     conf = df.sparkSession.conf
     return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder (lineage cut), so the
+    branches that read it see identical rows and its inputs run once."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def row_numbers(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
                 name: str = "row_number", weight: str | None = None,
-                running: str | None = None, slices: int | None = None) -> DataFrame:
+                running: str | None = None, slices: int | None = None,
+                materialized: bool = False) -> DataFrame:
     """Add ``name``: 1, 2, … in ``order_by`` order within each ``partition_by`` group.
 
     Equal to ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))``;
     give ``order_by`` a unique tie-break so the numbering is deterministic. With
     ``weight`` and ``running``, also add the running sum of ``weight`` up to and
-    including the row, in the same order.
+    including the row, in the same order. Pass ``materialized=True`` when
+    ``df`` is already checkpointed.
     """
+    data = df if materialized else materialize(df)
+    if data.count() <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(*partition_by).orderBy(*order_by)
+        out = data.withColumn(name, F.row_number().over(w).cast("bigint"))
+        if weight and running:
+            out = out.withColumn(running, F.sum(weight).over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        return out
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
-    n = slices or _slices(df)
-    work_root(df.sparkSession)
-    # The slice of a row is where range partitioning put it. It is written out
-    # once (a reliable checkpoint), so the local numbers and the per-slice
-    # counts below are computed from the same assignment.
-    ranged = (df.repartitionByRange(n, *keys)
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    n = slices or _slices(data)
+    # The slice of a row is where range partitioning put it; both branches below
+    # read the same checkpointed rows, so they agree on it.
+    ranged = (data.repartitionByRange(n, *keys)
+              .withColumn("_slice", F.spark_partition_id()))
     local_w = Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -84,10 +106,11 @@ def dense_rank(df: DataFrame, value: str, descending: bool = True,
     """``dense_rank()`` by ``value`` within ``partition_by``; NULL ranks first when
     descending, last when ascending, as in PostgreSQL."""
     v = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
-    distinct = df.select(*partition_by, value).distinct()
+    data = materialize(df)
+    distinct = data.select(*partition_by, value).distinct()
     ranked = row_numbers(distinct, [v], partition_by, "_pos")
     ranked = ranked.select(*partition_by, value, F.col("_pos").cast("int").alias(name))
-    return _join_null_safe(df, ranked, [*partition_by, value])
+    return _join_null_safe(data, ranked, [*partition_by, value])
 
 
 def rank(df: DataFrame, value: str, descending: bool = True,
@@ -98,11 +121,12 @@ def rank(df: DataFrame, value: str, descending: bool = True,
     running count of the distinct values, minus the value's own count.
     """
     v = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
-    counts = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("_ties"))
+    data = materialize(df)
+    counts = data.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("_ties"))
     ranked = row_numbers(counts, [v], partition_by, "_pos", weight="_ties", running="_upto")
     ranked = ranked.select(*partition_by, value,
                            (F.col("_upto") - F.col("_ties") + 1).cast("int").alias(name))
-    return _join_null_safe(df, ranked, [*partition_by, value])
+    return _join_null_safe(data, ranked, [*partition_by, value])
 
 
 def _join_null_safe(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -78,6 +78,9 @@ def replay_changes(lines: DataFrame, changes: DataFrame) -> Replay:
         events = events.withColumn(
             f"_prev_{c}", F.last(F.when(_assigns(c), F.struct(F.col(c).alias("v"))),
                                  ignorenulls=True).over(before)["v"])
+    # The new lines, the audit rows and the rejected changes all derive from
+    # these events: write them once instead of replaying once per output.
+    events = ordering.materialize(events)
     final = events.groupBy("row_id").agg(
         F.max_by("op", F.when(F.col("op") != "update", F.col("change_seq"))).alias("_last_op"),
         *[F.max_by(c, F.when(_assigns(c), F.col("change_seq"))).alias(c) for c in LINE_VALUE_COLUMNS])

@@ -71,7 +71,7 @@ def name_key(names: pd.Series) -> pd.Series:
     return names.map(key)
 
 
-def customer_identity_groups(customers: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+def customer_identity_groups(customers: DataFrame) -> DataFrame:
     """Connected components of customers linked by name key or by address.
 
     Each shared key is a hub joined to its customers (one edge per customer
@@ -80,7 +80,8 @@ def customer_identity_groups(customers: DataFrame, checkpoint_every: int = 3) ->
     smallest label of its hubs, and then the label of its label (pointer
     jumping, which shortens long chains). Labels only decrease, so the rounds
     end when nothing changes, every group labelled with its smallest id.
-    Lineage is cut with ``checkpoint`` every few rounds.
+    Each round's labels are checkpointed, so a round reads the previous one
+    from storage instead of recomputing the rounds before it.
     """
     work_root(customers.sparkSession)
     edges_name = customers.select("customer_id",
@@ -89,10 +90,8 @@ def customer_identity_groups(customers: DataFrame, checkpoint_every: int = 3) ->
                   .select("customer_id",
                           F.concat(F.lit("a:"), F.to_json(F.array("postal_code", "city"))).alias("hub")))
     edges = edges_name.where(F.col("hub").isNotNull()).unionByName(edges_addr).distinct().checkpoint()
-    labels = customers.select("customer_id", F.col("customer_id").alias("label")).distinct()
-    rounds = 0
+    labels = customers.select("customer_id", F.col("customer_id").alias("label")).distinct().checkpoint()
     while True:
-        rounds += 1
         hub_label = (edges.join(labels, "customer_id").groupBy("hub")
                      .agg(F.min("label").alias("hub_label")))
         pulled = (edges.join(hub_label, "hub").groupBy("customer_id")
@@ -102,8 +101,7 @@ def customer_identity_groups(customers: DataFrame, checkpoint_every: int = 3) ->
         jump = new.select(F.col("customer_id").alias("label"), F.col("label").alias("_via"))
         new = (new.join(jump, "label", "left")
                .select("customer_id", F.least("label", F.coalesce("_via", "label")).alias("label")))
-        if rounds % checkpoint_every == 0:
-            new = new.checkpoint()
+        new = new.checkpoint()
         changed = (new.join(labels.withColumnRenamed("label", "_old"), "customer_id")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new

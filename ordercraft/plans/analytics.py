@@ -99,7 +99,7 @@ def pareto_customers(t: Tables, share: int = 80) -> DataFrame:
     ranked = ordering.row_numbers(
         totals, [F.col("total_sales").desc(), F.col("customer_id").asc()],
         name="position", weight="total_sales", running="_running")
-    grand = totals.select(F.sum("total_sales")).scalar()
+    grand = ranked.select(F.sum("total_sales")).scalar()
     reached = F.col("_running") * 100 >= grand * share
     first = ranked.where(reached).select(F.min("position")).scalar()
     return (ranked.where(F.col("position") <= F.coalesce(first, F.col("position")))
@@ -193,7 +193,7 @@ def sales_quantiles_by_category(t: Tables) -> DataFrame:
     counts = joined.groupBy("category", "sales").agg(F.count(F.lit(1)).alias("_c"))
     ranked = ordering.row_numbers(counts, [F.col("sales").asc()], ["category"], "_pos",
                                   weight="_c", running="_upto")
-    sizes = counts.groupBy("category").agg(F.sum("_c").alias("lines"))
+    sizes = ranked.groupBy("category").agg(F.sum("_c").alias("lines"))
     sizes = sizes.withColumnRenamed("category", "_cat")
     j = ranked.join(sizes, ranked["category"].eqNullSafe(sizes["_cat"])).drop("_cat")
     aggs = []
@@ -250,11 +250,12 @@ def rfm_quintile_scores(t: Tables) -> DataFrame:
     per = (joined.groupBy("customer_id")
            .agg(F.max("order_date").alias("_r"), F.countDistinct("order_id").alias("_f"),
                 F.sum("sales").alias("_m")))
-    n = per.select(F.count(F.lit(1))).scalar()
+    per = ordering.materialize(per)
+    n = per.count()
     for measure, score in (("_r", "r_score"), ("_f", "f_score"), ("_m", "m_score")):
         per = ordering.row_numbers(
             per, [F.col(measure).asc_nulls_first(), F.col("customer_id").asc()], name="_pos")
-        per = per.withColumn(score, _ntile(F.col("_pos"), n, 5)).drop("_pos")
+        per = per.withColumn(score, _ntile(F.col("_pos"), F.lit(n), 5)).drop("_pos")
     cell = F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                     F.col("m_score").cast("string"))
     return per.select("customer_id", "r_score", "f_score", "m_score", cell.alias("rfm_cell"))

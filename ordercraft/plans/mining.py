@@ -18,6 +18,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordercraft.functions.ordering import materialize
 from ordercraft.plans.star import lines_products
 from ordercraft.schema import Tables
 
@@ -32,9 +33,9 @@ def _pairs_within(df: DataFrame, group: str, item: str) -> DataFrame:
 def product_pair_affinity(t: Tables, min_orders: int = 2, max_basket: int = 64) -> DataFrame:
     """Support, confidence and lift of product pairs bought together in at
     least ``min_orders`` orders."""
-    basket = (t.sales_orders.where(F.col("product_id").isNotNull())
-              .select("order_id", "product_id").distinct())
-    orders = basket.select(F.countDistinct("order_id")).scalar()
+    basket = materialize(t.sales_orders.where(F.col("product_id").isNotNull())
+                         .select("order_id", "product_id").distinct())
+    orders = basket.select(F.countDistinct("order_id")).first()[0]
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
     frequent = per_product.where(F.col("n") >= min_orders).select("product_id")
@@ -69,10 +70,10 @@ def product_pair_affinity(t: Tables, min_orders: int = 2, max_basket: int = 64)
     together = F.col("together").cast("double")
     return (counted.join(na, "product_a").join(nb, "product_b")
             .select("product_a", "product_b", "together",
-                    (together / orders).alias("support"),
+                    (together / F.lit(orders)).alias("support"),
                     (together / F.col("_na")).alias("confidence_ab"),
                     (together / F.col("_nb")).alias("confidence_ba"),
-                    (together * orders / (F.col("_na") * F.col("_nb"))).alias("lift")))
+                    (together * F.lit(orders) / (F.col("_na") * F.col("_nb"))).alias("lift")))
 
 
 def sub_category_baskets(t: Tables) -> DataFrame:

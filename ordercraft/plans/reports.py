@@ -136,12 +136,11 @@ def above_average_lines(t: Tables, n: int = 20) -> DataFrame:
     """The ``n`` largest lines whose sales exceed the exact mean of all lines.
 
     ``sales > sum / count`` is tested as ``sales * count > sum`` so nothing is
-    rounded; the two totals come from one scalar subquery.
+    rounded; both totals come from one scalar subquery, run once.
     """
     o = t.sales_orders
-    total = o.select(F.sum("sales")).scalar()
-    count = o.select(F.count("sales")).scalar()
-    above = o.where(F.col("sales") * count > total).select(
+    stats = o.select(F.struct(F.sum("sales").alias("total"), F.count("sales").alias("n"))).scalar()
+    above = o.where(F.col("sales") * stats["n"] > stats["total"]).select(
         "row_id", "order_id", "customer_id", "product_id", "sales", "profit")
     return (_line_with_names(t, above)
             .orderBy(F.col("sales").desc_nulls_first(), F.col("row_id").asc())
