@@ -136,11 +136,14 @@ def above_average_lines(t: Tables, n: int = 20) -> DataFrame:
     """The ``n`` largest lines whose sales exceed the exact mean of all lines.
 
     ``sales > sum / count`` is tested as ``sales * count > sum`` so nothing is
-    rounded; both totals come from one scalar subquery, run once.
+    rounded; both totals come from one aggregation of the lines, run first.
     """
     o = t.sales_orders
-    stats = o.select(F.struct(F.sum("sales").alias("total"), F.count("sales").alias("n"))).scalar()
-    above = o.where(F.col("sales") * stats["n"] > stats["total"]).select(
+    total, count = o.agg(F.sum("sales"), F.count("sales")).first()
+    if not count:
+        return _line_with_names(t, o.limit(0)).select(
+            "order_id", "customer_name", "product_name", "sales", "profit")
+    above = o.where(F.col("sales") * F.lit(count) > F.lit(total)).select(
         "row_id", "order_id", "customer_id", "product_id", "sales", "profit")
     return (_line_with_names(t, above)
             .orderBy(F.col("sales").desc_nulls_first(), F.col("row_id").asc())
