@@ -47,12 +47,21 @@ def _assigns(col: str) -> Column:
     return F.col("accepted") & (base_or_insert | update)
 
 
-def replay_changes(lines: DataFrame, changes: DataFrame) -> Replay:
+# Width of a range of change_seq values ordered within one task. A line's
+# changes are ordered chunk by chunk, so even a line holding a large share of
+# the feed is spread over many tasks.
+REPLAY_CHUNK = 1 << 20
+
+
+def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHUNK) -> Replay:
     """Apply ``changes`` to ``lines`` one at a time in ascending ``change_seq``.
 
     insert adds an absent row_id (else rejected); update sets exactly its
     ``set_columns`` on a present row_id (else rejected); delete removes a present
     row_id (else rejected). Repeated deliveries count once.
+
+    Ordering work runs per (row_id, range of ``chunk`` change_seq values); a
+    one-row-per-chunk summary carries the state between a line's chunks.
     """
     feed = dedupe_change_deliveries(changes)
     touched = feed.select("row_id").distinct()
@@ -63,24 +72,50 @@ def replay_changes(lines: DataFrame, changes: DataFrame) -> Replay:
                     *LINE_VALUE_COLUMNS,
                     F.lit(None).cast("timestamp_ntz").alias("changed_at"),
                     F.lit(None).cast("string").alias("changed_by")))
-    events = base.unionByName(feed.select(*base.columns))
-    by_row = Window.partitionBy("row_id").orderBy("change_seq")
-    before = by_row.rowsBetween(Window.unboundedPreceding, -1)
+    events = (base.unionByName(feed.select(*base.columns))
+              .withColumn("_chunk", F.floor(F.col("change_seq") / F.lit(chunk)).cast("bigint")))
+    local = Window.partitionBy("row_id", "_chunk").orderBy("change_seq")
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_chunks = Window.partitionBy("row_id").orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+
+    # Pass 1: is the line present just before each change? The last insert or
+    # delete before it decides: first within its chunk, else carried over from
+    # the latest earlier chunk that has one.
     presence = F.when(F.col("op") == "delete", F.lit(False)).when(F.col("op") != "update", F.lit(True))
-    exists_before = F.coalesce(F.last(presence, ignorenulls=True).over(before), F.lit(False))
+    events = events.withColumn("_presence", presence)
+    marks = (events.groupBy("row_id", "_chunk")
+             .agg(F.max_by("_presence", F.when(F.col("_presence").isNotNull(), F.col("change_seq")))
+                  .alias("_chunk_presence"))
+             .withColumn("_carry_presence",
+                         F.last("_chunk_presence", ignorenulls=True).over(earlier_chunks))
+             .drop("_chunk_presence"))
+    events = events.join(marks, ["row_id", "_chunk"])
+    exists_before = F.coalesce(F.last("_presence", ignorenulls=True).over(before),
+                               F.col("_carry_presence"), F.lit(False))
     events = events.withColumn("_exists_before", exists_before)
     accepted = (F.when(F.col("op") == "insert", ~F.col("_exists_before"))
                 .when(F.col("op") == "base", F.lit(True))
                 .otherwise(F.col("_exists_before")))
     events = events.withColumn("accepted", accepted)
-    # Values just before each change: the last accepted assignment of the column.
-    for c in ("sales", "profit"):
-        events = events.withColumn(
-            f"_prev_{c}", F.last(F.when(_assigns(c), F.struct(F.col(c).alias("v"))),
-                                 ignorenulls=True).over(before)["v"])
+
+    # Pass 2: sales and profit just before each change, the last accepted
+    # assignment of the column, carried over chunks the same way.
+    tracked = ("sales", "profit")
+    last_set = (events.groupBy("row_id", "_chunk")
+                .agg(*[F.max_by(F.struct(F.col(c).alias("v")), F.when(_assigns(c), F.col("change_seq")))
+                       .alias(f"_chunk_{c}") for c in tracked]))
+    for c in tracked:
+        last_set = last_set.withColumn(
+            f"_carry_{c}", F.last(f"_chunk_{c}", ignorenulls=True).over(earlier_chunks)).drop(f"_chunk_{c}")
+    events = events.join(last_set, ["row_id", "_chunk"])
+    for c in tracked:
+        local_prev = F.last(F.when(_assigns(c), F.struct(F.col(c).alias("v"))), ignorenulls=True).over(before)
+        events = events.withColumn(f"_prev_{c}", F.coalesce(local_prev, F.col(f"_carry_{c}"))["v"])
     # The new lines, the audit rows and the rejected changes all derive from
     # these events: write them once instead of replaying once per output.
-    events = ordering.materialize(events)
+    events = ordering.materialize(events.drop("_presence", "_carry_presence", "_carry_sales",
+                                              "_carry_profit", "_exists_before"))
     final = events.groupBy("row_id").agg(
         F.max_by("op", F.when(F.col("op") != "update", F.col("change_seq"))).alias("_last_op"),
         *[F.max_by(c, F.when(_assigns(c), F.col("change_seq"))).alias(c) for c in LINE_VALUE_COLUMNS])
@@ -96,7 +131,7 @@ def replay_changes(lines: DataFrame, changes: DataFrame) -> Replay:
                      F.when(sets_profit, F.col("profit")).otherwise(F.col("_prev_profit"))
                      .alias("new_profit"),
                      "changed_at", "changed_by"))
-    feed_events = events.where(F.col("op") != "base").drop("_prev_sales", "_prev_profit")
+    feed_events = events.where(F.col("op") != "base").drop("_prev_sales", "_prev_profit", "_chunk")
     return Replay(result, feed_events, audit)
 
 

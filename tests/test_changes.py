@@ -48,7 +48,7 @@ def test_change_job_matches_sql(spark, name, sf):
 def brute_force_replay(lines, feed):
     """Apply changes one by one in change_seq order to a dict of rows."""
     table = {r["row_id"]: dict(r) for r in lines}
-    audit, rejected, statuses = [], [], []
+    audit, rejected = [], []
     seen = set()
     for ch in sorted(feed, key=lambda r: r["change_seq"]):
         if ch["change_seq"] in seen:
@@ -111,7 +111,6 @@ def test_replay_edge_cases(spark):
     ], schema)
     ts = dt.datetime(2025, 1, 1)
     feed_schema = spark.read.parquet(f"{data_dir('sf0.001')}/line_changes.parquet").schema
-    values = (None, None, None, None, None, None)
 
     def ch(seq, op, rid, cols, sales=None, profit=None):
         row = {f.name: None for f in feed_schema.fields}
@@ -121,7 +120,6 @@ def test_replay_edge_cases(spark):
             row.update(order_id="SO-9", order_date=d, quantity=2)
         return tuple(row[f.name] for f in feed_schema.fields)
 
-    _ = values
     rows = [
         ch(1, "update", 1, ["sales"], Decimal("2.0000")),          # 1 -> 2: logged
         ch(2, "update", 1, ["sales"], None),                        # 2 -> NULL: logged
@@ -201,3 +199,22 @@ def test_customer_identity_groups(spark, sf):
     rows = [r.asDict() for r in spark.read.parquet(f"{root}/customers.parquet").collect()]
     assert_same_rows(rows_of_spark(jobs.customer_identity_groups(spark, root)),
                      brute_force_groups(rows))
+
+
+@pytest.mark.parametrize("chunk", [1, 7])
+def test_replay_across_chunks_equals_sequential(spark, chunk):
+    # Narrow change_seq ranges split every line's changes over many chunks,
+    # exercising the carried state between chunks.
+    root = data_dir("odd")
+    lines = spark.read.parquet(f"{root}/sales_orders.parquet")
+    feed = spark.read.parquet(f"{root}/line_changes.parquet")
+    table, audit, rejected = brute_force_replay(
+        [r.asDict() for r in lines.collect()], [r.asDict() for r in feed.collect()])
+    r = changes.replay_changes(lines, feed, chunk=chunk)
+    expected = [tuple(row[c] for c in LINE_COLUMNS) for row in table.values()]
+    assert_same_rows(rows_of_spark(r.lines), expected)
+    got_audit = sorted(tuple(x) for x in r.audit.select(
+        "change_seq", "row_id", "old_sales", "new_sales", "old_profit", "new_profit",
+        "changed_at", "changed_by").collect())
+    assert got_audit == sorted(audit)
+    assert sorted(x[0] for x in changes.rejected_changes(r).select("change_seq").collect()) == sorted(rejected)
