@@ -19,25 +19,44 @@ def audit_activity_by_user(audit_log: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("old_sales").isNull(), 1)).alias("from_null")))
 
 
-def line_sales_history(audit_log: DataFrame) -> DataFrame:
+# Width of a range of log_id values ordered within one task (see line_sales_history).
+HISTORY_CHUNK = 1 << 20
+
+
+def line_sales_history(audit_log: DataFrame, chunk: int = HISTORY_CHUNK) -> DataFrame:
     """Every audited line's sales versions with validity intervals.
 
     Version 0 is the value before the first logged edit; version k the value
-    the k-th edit set, valid until the next edit.
+    the k-th edit set, valid until the next edit. Entries are ordered per
+    (row_id, range of ``chunk`` log ids); a one-row-per-range summary gives
+    each range its offset and the first entry of the next range, so a line
+    with a large share of the log is still spread over many tasks.
     """
-    w = Window.partitionBy("row_id").orderBy("log_id")
-    entries = audit_log.select(
-        "row_id", "log_id", "old_sales", "new_sales", "changed_at", "changed_by",
-        F.row_number().over(w).alias("k"),
-        F.lead("changed_at").over(w).alias("next_at"))
-    first = (entries.where(F.col("k") == 1)
+    entries = audit_log.select("row_id", "log_id", "old_sales", "new_sales", "changed_at",
+                               "changed_by",
+                               F.floor(F.col("log_id") / F.lit(chunk)).cast("bigint").alias("_chunk"))
+    local = Window.partitionBy("row_id", "_chunk").orderBy("log_id")
+    ranges = (entries.groupBy("row_id", "_chunk")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min_by("changed_at", "log_id").alias("_first_at")))
+    by_range = Window.partitionBy("row_id").orderBy("_chunk")
+    ranges = ranges.select(
+        "row_id", "_chunk",
+        F.coalesce(F.sum("_n").over(by_range.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lead("_first_at").over(by_range).alias("_next_range_at"))
+    numbered = (entries.join(ranges, ["row_id", "_chunk"])
+                .select("row_id", "old_sales", "new_sales", "changed_at", "changed_by",
+                        (F.col("_offset") + F.row_number().over(local)).cast("int").alias("k"),
+                        F.coalesce(F.lead("changed_at").over(local), F.col("_next_range_at"))
+                        .alias("next_at")))
+    first = (numbered.where(F.col("k") == 1)
              .select("row_id", F.lit(0).alias("version"), F.col("old_sales").alias("sales"),
                      F.lit(None).cast("timestamp_ntz").alias("valid_from"),
                      F.col("changed_at").alias("valid_to"),
                      F.lit(None).cast("string").alias("changed_by")))
-    later = entries.select("row_id", F.col("k").cast("int").alias("version"),
-                           F.col("new_sales").alias("sales"), F.col("changed_at").alias("valid_from"),
-                           F.col("next_at").alias("valid_to"), "changed_by")
+    later = numbered.select("row_id", F.col("k").alias("version"),
+                            F.col("new_sales").alias("sales"), F.col("changed_at").alias("valid_from"),
+                            F.col("next_at").alias("valid_to"), "changed_by")
     return first.unionByName(later)
 
 

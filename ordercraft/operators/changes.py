@@ -194,20 +194,29 @@ def latest_line_state(changes: DataFrame) -> DataFrame:
                     F.col("_l.changed_at").alias("last_changed_at"), "changes"))
 
 
-def late_change_report(changes: DataFrame, late_seconds: int = 3600) -> DataFrame:
+def late_change_report(changes: DataFrame, late_seconds: int = 3600,
+                       chunk: int = REPLAY_CHUNK) -> DataFrame:
     """Changes delayed more than ``late_seconds`` or overtaken by a newer change
     to the same line that arrived earlier.
 
-    Overtaken means: some change with a larger seq has a smaller received_at,
-    i.e. the minimum received_at over the larger seqs is below this one's.
+    Overtaken means: the earliest arrival among the line's changes with a larger
+    seq is before this one's. That suffix minimum is taken within a range of
+    ``chunk`` change_seq values, then over the line's later ranges through a
+    one-row-per-range summary, so no line is ordered in a single task.
     """
-    feed = dedupe_change_deliveries(changes)
+    feed = (dedupe_change_deliveries(changes)
+            .withColumn("_chunk", F.floor(F.col("change_seq") / F.lit(chunk)).cast("bigint")))
     delay = (F.unix_micros(F.col("received_at").cast("timestamp"))
              - F.unix_micros(F.col("changed_at").cast("timestamp")))
-    later = Window.partitionBy("row_id").orderBy("change_seq").rowsBetween(1, Window.unboundedFollowing)
-    out = (feed.withColumn("delay_seconds", F.floor(delay / 1_000_000).cast("bigint"))
-           .withColumn("overtaken", F.coalesce(F.min("received_at").over(later) < F.col("received_at"),
-                                               F.lit(False))))
+    later_here = Window.partitionBy("row_id", "_chunk").orderBy("change_seq").rowsBetween(
+        1, Window.unboundedFollowing)
+    ranges = feed.groupBy("row_id", "_chunk").agg(F.min("received_at").alias("_range_min"))
+    later_ranges = Window.partitionBy("row_id").orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    ranges = ranges.select("row_id", "_chunk", F.min("_range_min").over(later_ranges).alias("_after"))
+    first_later = F.least(F.min("received_at").over(later_here), F.col("_after"))
+    out = (feed.join(ranges, ["row_id", "_chunk"])
+           .withColumn("delay_seconds", F.floor(delay / 1_000_000).cast("bigint"))
+           .withColumn("overtaken", F.coalesce(first_later < F.col("received_at"), F.lit(False))))
     return (out.where((F.col("delay_seconds") > late_seconds) | F.col("overtaken"))
             .select("change_seq", "row_id", "op", "changed_at", "received_at", "delay_seconds",
                     "overtaken"))

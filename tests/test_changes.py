@@ -218,3 +218,16 @@ def test_replay_across_chunks_equals_sequential(spark, chunk):
         "changed_at", "changed_by").collect())
     assert got_audit == sorted(audit)
     assert sorted(x[0] for x in changes.rejected_changes(r).select("change_seq").collect()) == sorted(rejected)
+
+
+@pytest.mark.parametrize("chunk", [1, 5])
+def test_chunked_orderings_equal_plain_ones(spark, chunk):
+    # Narrow id ranges put a line's entries in many ranges; results must not change.
+    from ordercraft.operators import audit
+    root = data_dir("odd")
+    log = spark.read.parquet(f"{root}/sales_audit_log.parquet")
+    feed = spark.read.parquet(f"{root}/line_changes.parquet")
+    assert_same_rows(rows_of_spark(audit.line_sales_history(log, chunk=chunk)),
+                     rows_of_spark(audit.line_sales_history(log)))
+    assert_same_rows(rows_of_spark(changes.late_change_report(feed, chunk=chunk)),
+                     rows_of_spark(changes.late_change_report(feed)))
