@@ -33,31 +33,60 @@ def upsert_customers(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.select(*CUSTOMER_COLUMNS).unionByName(winners)
 
 
-def customer_scd2_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
+# Width, in seconds of updated_at, of a range of a customer's updates ordered
+# within one task (see customer_scd2_history).
+HISTORY_RANGE_SECONDS = 3600
+
+
+def customer_scd2_history(customers: DataFrame, updates: DataFrame,
+                          range_seconds: int = HISTORY_RANGE_SECONDS) -> DataFrame:
     """One validity interval per version of each customer.
 
     The current row is version 1 (valid from NULL); distinct updates follow in
     (updated_at, update_id) order and open a version only when some column
     differs from the version before it.
+
+    A customer's events are ordered per range of ``range_seconds`` of
+    ``updated_at``; one-row-per-range summaries carry the previous image, the
+    version offset and the next range's first version, so a customer with a
+    large share of all updates is spread over many tasks.
     """
     base = customers.select(*CUSTOMER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("updated_at"),
                             F.lit(None).cast("bigint").alias("update_id"), F.lit(0).alias("_src"))
     feed = (updates.dropDuplicates(["update_id"])
             .select(*CUSTOMER_COLUMNS, "updated_at", "update_id", F.lit(1).alias("_src")))
-    events = base.unionByName(feed)
-    w = Window.partitionBy("customer_id").orderBy("_src", "updated_at", "update_id")
-    image = F.struct(*CUSTOMER_COLUMNS[1:])
-    prev = F.lag(image).over(w)
-    opens = prev.isNull() | ~image.eqNullSafe(prev)
-    versions = events.withColumn("_opens", opens).where(F.col("_opens"))
-    vw = Window.partitionBy("customer_id").orderBy("_src", "updated_at", "update_id")
-    nxt = F.lead("updated_at").over(vw)
-    return versions.select(
+    micros = F.unix_micros(F.col("updated_at").cast("timestamp"))
+    events = (base.unionByName(feed)
+              .withColumn("_range", F.coalesce(F.floor(micros / F.lit(range_seconds * 1_000_000)),
+                                               F.lit(-(1 << 62))).cast("bigint"))
+              .withColumn("_image", F.struct(*CUSTOMER_COLUMNS[1:]))
+              .withColumn("_key", F.struct("_src", "updated_at", "update_id")))
+    order = ["_src", "updated_at", "update_id"]
+    local = Window.partitionBy("customer_id", "_range").orderBy(*order)
+    ranges = Window.partitionBy("customer_id").orderBy("_range")
+
+    last_images = (events.groupBy("customer_id", "_range")
+                   .agg(F.max_by("_image", "_key").alias("_last"))
+                   .select("customer_id", "_range", F.lag("_last").over(ranges).alias("_carried")))
+    events = events.join(last_images, ["customer_id", "_range"])
+    prev = F.coalesce(F.lag("_image").over(local), F.col("_carried"))
+    versions = (events.withColumn("_opens", prev.isNull() | ~F.col("_image").eqNullSafe(prev))
+                .where(F.col("_opens")).drop("_carried", "_opens"))
+
+    spans = (versions.groupBy("customer_id", "_range")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min_by("updated_at", "_key").alias("_first_from"))
+             .select("customer_id", "_range",
+                     F.coalesce(F.sum("_n").over(ranges.rowsBetween(Window.unboundedPreceding, -1)),
+                                F.lit(0)).alias("_offset"),
+                     F.lead("_first_from").over(ranges).alias("_next_from"),
+                     F.lead("_range").over(ranges).isNull().alias("_last_range")))
+    out = versions.join(spans, ["customer_id", "_range"])
+    return out.select(
         *CUSTOMER_COLUMNS,
-        F.row_number().over(vw).cast("int").alias("version"),
+        (F.col("_offset") + F.row_number().over(local)).cast("int").alias("version"),
         F.col("updated_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead("_src").over(vw).isNull().alias("is_current"))
+        F.coalesce(F.lead("updated_at").over(local), F.col("_next_from")).alias("valid_to"),
+        (F.lead("_src").over(local).isNull() & F.col("_last_range")).alias("is_current"))
 
 
 @pandas_udf(T.StringType())

@@ -231,3 +231,15 @@ def test_chunked_orderings_equal_plain_ones(spark, chunk):
                      rows_of_spark(audit.line_sales_history(log)))
     assert_same_rows(rows_of_spark(changes.late_change_report(feed, chunk=chunk)),
                      rows_of_spark(changes.late_change_report(feed)))
+
+
+def test_scd2_history_across_ranges(spark):
+    # One-second ranges split customers' updates over many ranges; the history must not change.
+    from ordercraft.operators import customers
+    root = data_dir("odd")
+    c = spark.read.parquet(f"{root}/customers.parquet")
+    u = spark.read.parquet(f"{root}/customer_updates.parquet")
+    assert_same_rows(rows_of_spark(customers.customer_scd2_history(c, u, range_seconds=1)),
+                     rows_of_spark(customers.customer_scd2_history(c, u)))
+    expected = duck(root).execute(sql.CUSTOMER_SCD2_HISTORY).fetchall()
+    assert_same_rows(rows_of_spark(customers.customer_scd2_history(c, u, range_seconds=1)), expected)
