@@ -70,14 +70,17 @@ def start_update_stream(df: DataFrame, store: TableStore, name: str, keys: list[
 
 def start_line_state_stream(stream: DataFrame, store: TableStore, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Keep ``sales_orders`` in ``store`` current from the change feed.
+    """Keep the line table in ``store`` current from the change feed.
 
     The store starts with ``base_lines`` (the table before the feed) and
     ``sales_audit_log``. Each batch adds its new changes to ``change_log`` and
     replays, from the base and the whole log, only the lines the batch touches,
     so a late change with a smaller ``change_seq`` lands in its place in the
-    order. Lines, rejected changes and audit rows of one batch are published
-    together; the end state equals the batch replay of the whole feed.
+    order. The base is never rewritten: ``touched_lines`` holds the current
+    state of every line the feed has touched (deleted ones are absent), and
+    ``current_lines`` combines the two. Touched lines, rejected changes and
+    audit rows of a batch are published together; the end state equals the
+    batch replay of the whole feed.
     """
     def body(batch: DataFrame, batch_id: int):
         feed = changes.dedupe_change_deliveries(batch)
@@ -89,15 +92,15 @@ def start_line_state_stream(stream: DataFrame, store: TableStore, checkpoint: st
         affected = new.select("row_id").distinct()
         replay = changes.replay_changes(store.read("base_lines").join(affected, "row_id", "left_semi"),
                                         log.join(affected, "row_id", "left_semi"))
-        lines = (store.read("sales_orders").join(affected, "row_id", "left_anti")
-                 .unionByName(replay.lines.select(*LINE_COLUMNS)))
+        touched = replay.lines.select(*LINE_COLUMNS)
         audit = replay.audit
         rejected = changes.rejected_changes(replay)
-        if store.has("audit_rows"):
+        if store.has("touched_lines"):
+            touched = store.read("touched_lines").join(affected, "row_id", "left_anti").unionByName(touched)
             audit = store.read("audit_rows").join(affected, "row_id", "left_anti").unionByName(audit)
             rejected = (store.read("rejected_changes").join(affected, "row_id", "left_anti")
                         .unionByName(rejected))
-        tables = {"sales_orders": lines, "audit_rows": audit, "rejected_changes": rejected}
+        tables = {"touched_lines": touched, "audit_rows": audit, "rejected_changes": rejected}
         appends = {"change_log": [part]} if store.has("change_log") else {}
         if not store.has("change_log"):
             tables["change_log"] = new
@@ -109,6 +112,15 @@ def start_line_state_stream(stream: DataFrame, store: TableStore, checkpoint: st
     return writer.start()
 
 
+def current_lines(store: TableStore) -> DataFrame:
+    """The line table now: untouched base lines plus the state of touched ones."""
+    base = store.read("base_lines").select(*LINE_COLUMNS)
+    if not store.has("touched_lines"):
+        return base
+    touched_ids = store.read("change_log").select("row_id").distinct()
+    return base.join(touched_ids, "row_id", "left_anti").unionByName(store.read("touched_lines"))
+
+
 def audit_log_of(store: TableStore) -> DataFrame:
     """The audit rows produced so far, numbered after the starting log in
     change order, as ``audit_sales_changes`` numbers them."""
