@@ -104,7 +104,7 @@ def row_numbers(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
 def dense_rank(df: DataFrame, value: str, descending: bool = True,
                partition_by: Sequence[str] = (), name: str = "dense_rank") -> DataFrame:
     """``dense_rank()`` by ``value`` within ``partition_by``; NULL ranks first when
-    descending, last when ascending, as in PostgreSQL."""
+    descending, last when ascending."""
     v = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
     data = materialize(df)
     distinct = data.select(*partition_by, value).distinct()

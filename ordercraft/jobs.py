@@ -332,7 +332,7 @@ def delete_blockers(spark: SparkSession, root: str) -> DataFrame:
     return changes.delete_blockers(t.sales_orders, doomed, "customer_id")
 
 
-def reference_change_batch(spark: SparkSession, root: str) -> DataFrame:
+def scripted_change_batch(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, job_dir(spark, "crud_batch", fresh=True))
     t = read_tables(spark, root)
     load.initial_tables(t, store)
@@ -340,7 +340,7 @@ def reference_change_batch(spark: SparkSession, root: str) -> DataFrame:
     def publish(tables, changed):
         store.publish({name: tables.get(name) for name in changed})
 
-    changes.reference_change_batch(t, publish)
+    changes.scripted_change_batch(t, publish)
     return store.read("sales_orders")
 
 

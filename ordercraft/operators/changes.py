@@ -290,13 +290,13 @@ def insert_rows(df: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return df.unionByName(rows.select(*df.columns))
 
 
-# ---- the project's CRUD script as one batch -------------------------------------
+# ---- the scripted insert, read, update and delete batch ----------------------------
 
 TEST_CUSTOMER = ("NEW-001", "Raj Kumar", "Corporate", "Chennai", "Tamil Nadu", "600001", 1)
 TEST_PRODUCT = ("TECH-NEW-001", "Apple MacBook Pro 16", "Technology", "Machines")
 
 
-def reference_change_batch(t: Tables, publish=None) -> Tables:
+def scripted_change_batch(t: Tables, publish=None) -> Tables:
     """Insert, read, update and delete a test customer, product and line, with
     the West Technology discount in between, as one ordered batch.
 

@@ -37,7 +37,7 @@ SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, product_
 FROM sales_orders
 """
 
-REFERENCE_CHANGE_BATCH = BULK_DISCOUNT
+SCRIPTED_CHANGE_BATCH = BULK_DISCOUNT
 
 DELETE_LINES_WHERE = f"""
 SELECT {_LINE} FROM sales_orders

@@ -1,8 +1,8 @@
 """The sales reports over the star tables.
 
 Every money total is an exact decimal sum; rounding to 2 places happens where
-each report says, half away from zero. Sorts spell out NULL placement the way
-the original database sorts: NULLs last ascending, first descending.
+each report says, half away from zero. Sorts spell out NULL placement: NULLs
+last ascending, first descending, so NULL totals lead a descending ranking.
 """
 
 from __future__ import annotations

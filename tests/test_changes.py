@@ -23,7 +23,7 @@ CASES = {
     "latest_line_state": (jobs.latest_line_state, sql.LATEST_LINE_STATE),
     "late_change_report": (jobs.late_change_report, sql.LATE_CHANGE_REPORT),
     "bulk_discount": (jobs.bulk_discount, sql.BULK_DISCOUNT),
-    "reference_change_batch": (jobs.reference_change_batch, sql.REFERENCE_CHANGE_BATCH),
+    "scripted_change_batch": (jobs.scripted_change_batch, sql.SCRIPTED_CHANGE_BATCH),
     "delete_lines_where": (jobs.delete_lines_where, sql.DELETE_LINES_WHERE),
     "delete_blockers": (jobs.delete_blockers, sql.DELETE_BLOCKERS),
     "audit_activity_by_user": (jobs.audit_activity_by_user, sql.AUDIT_ACTIVITY_BY_USER),
