@@ -179,8 +179,8 @@ def conform_export(spark: SparkSession, root: str) -> DataFrame:
 
 def export_violations(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the export, written to a quarantine folder and read back."""
-    out = job_dir(spark, "export_violations", fresh=True)
-    quality.export_violations(_export(spark, root)).write.mode("overwrite").parquet(out)
+    out = f"{job_dir(spark, 'export_violations', fresh=True)}/violations"
+    quality.export_violations(_export(spark, root)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

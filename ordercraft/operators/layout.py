@@ -27,7 +27,7 @@ def write_sales_layout(lines: DataFrame, path: str, files_per_year: int = 8) ->
     laid = (with_order_year(lines)
             .repartitionByRange(years * files_per_year, "order_year", "customer_id", "order_date")
             .sortWithinPartitions("order_year", "customer_id", "order_date"))
-    (laid.write.mode("overwrite").partitionBy("order_year")
+    (laid.write.mode("errorifexists").partitionBy("order_year")
      .option("parquet.bloom.filter.enabled#product_id", "true")
      .option("parquet.bloom.filter.expected.ndv#product_id", "1000000")
      .parquet(path))
@@ -36,7 +36,7 @@ def write_sales_layout(lines: DataFrame, path: str, files_per_year: int = 8) ->
 def write_customers_by_region(customers: DataFrame, path: str) -> None:
     """Write customers sorted by region, so region filters skip row groups."""
     (customers.repartitionByRange("region_id").sortWithinPartitions("region_id", "customer_id")
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
 
 
 def read_sales_layout(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ repeated on a third of all lines costs no more than any other.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -138,7 +139,7 @@ def load_with_quarantine(export: DataFrame, store: TableStore, quarantine_path:
     """
     violations = export_violations(export)
     rejected = export.join(violations, "line_no", "inner")
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
     t = star_from_export(valid_lines(export))
     store.publish({n: t.get(n) for n in STAR_TABLES},
                   meta={"quarantine": quarantine_path})
@@ -209,16 +210,16 @@ def incremental_load(export: DataFrame, store: TableStore, quarantine_root: str,
         region_base = current.regions.select(F.coalesce(F.max("region_id"), F.lit(0))).first()[0]
         valid = valid_lines(pending)
         inserts = _file_inserts(valid, current, int(region_base))
-        tag = f"batch-{store.current_version() or 0:08d}"
+        tag = f"batch-{store.current_version() or 0:08d}-{uuid.uuid4().hex[:8]}"
         parts = {}
         for name, df in inserts.items():
             path = f"{store.root}/parts/{name}/{tag}"
-            df.write.mode("overwrite").partitionBy("source_file").parquet(path)
+            df.write.mode("errorifexists").partitionBy("source_file").parquet(path)
             parts[name] = path
         violations = export_violations(pending)
         rejected = pending.join(violations, "line_no", "inner")
         qpath = f"{quarantine_root}/{tag}"
-        rejected.write.mode("overwrite").partitionBy("source_file").parquet(qpath)
+        rejected.write.mode("errorifexists").partitionBy("source_file").parquet(qpath)
         counts = _file_counts(pending, parts, spark)
         written = {name: set(store._fs.list_names(path)) for name, path in parts.items()}
         for f in todo:

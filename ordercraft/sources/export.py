@@ -89,7 +89,7 @@ def write_export_csv(export: DataFrame, path: str) -> None:
     """Write export lines as CSV files with headers, one folder per source file."""
     out = export.select("source_file", *[F.col(c).alias(CSV_HEADERS[c]) for c in FILE_COLUMNS])
     (out.repartition("source_file").sortWithinPartitions("source_file")
-     .write.mode("overwrite").partitionBy("source_file")
+     .write.mode("errorifexists").partitionBy("source_file")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").csv(path))

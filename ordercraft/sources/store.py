@@ -1,6 +1,6 @@
 """A versioned store that publishes several Parquet tables at once.
 
-Each publish writes its new tables under ``<root>/data/<version>/<name>`` and
+Each publish writes its new tables under ``<root>/data/<version>-<attempt>/<name>`` and
 then a manifest ``<root>/_manifests/<version>.json`` naming the files of every
 table in that version. The manifest is written to a temporary name and renamed
 into place last, so a reader that takes the newest manifest never sees a
@@ -38,10 +38,8 @@ class _FS:
         out = self.fs.create(self.path(tmp), True)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if self.fs.exists(self.path(p)):
-            self.fs.delete(self.path(p), False)
         if not self.fs.rename(self.path(tmp), self.path(p)):
-            raise OSError(f"could not publish {p}")
+            raise OSError(f"could not publish {p}: another writer committed this version")
 
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self.path(p))
@@ -103,9 +101,10 @@ class TableStore:
         base = self.manifest()
         version = base["version"] + 1
         entries = {k: v for k, v in base["tables"].items() if k not in drop}
+        attempt = uuid.uuid4().hex[:8]   # a failed attempt's files are never reused or removed
         for name, df in (tables or {}).items():
-            path = f"{self.root}/data/{version:08d}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            path = f"{self.root}/data/{version:08d}-{attempt}/{name}"
+            df.write.mode("errorifexists").parquet(path)
             entries[name] = {"paths": [path], "schema": _ddl(df)}
         for name, paths in (appends or {}).items():
             entries[name] = {**entries[name], "paths": entries[name]["paths"] + list(paths)}
@@ -117,8 +116,8 @@ class TableStore:
     def write_part(self, name: str, df: DataFrame, part: str) -> str:
         """Write one appendable part of table ``name``; returns its path. The
         part becomes visible only when a ``publish`` lists it."""
-        path = f"{self.root}/parts/{name}/{part}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/parts/{name}/{part}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
 
