@@ -206,8 +206,8 @@ def late_change_report(changes: DataFrame, late_seconds: int = 3600,
     """
     feed = (dedupe_change_deliveries(changes)
             .withColumn("_chunk", F.floor(F.col("change_seq") / F.lit(chunk)).cast("bigint")))
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp"))
-             - F.unix_micros(F.col("changed_at").cast("timestamp")))
+    # Wall-clock difference of two zone-less timestamps, whatever the session zone.
+    delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
     later_here = Window.partitionBy("row_id", "_chunk").orderBy("change_seq").rowsBetween(
         1, Window.unboundedFollowing)
     ranges = feed.groupBy("row_id", "_chunk").agg(F.min("received_at").alias("_range_min"))

@@ -55,9 +55,12 @@ def customer_scd2_history(customers: DataFrame, updates: DataFrame,
                             F.lit(None).cast("bigint").alias("update_id"), F.lit(0).alias("_src"))
     feed = (updates.dropDuplicates(["update_id"])
             .select(*CUSTOMER_COLUMNS, "updated_at", "update_id", F.lit(1).alias("_src")))
-    micros = F.unix_micros(F.col("updated_at").cast("timestamp"))
+    # Seconds since 1970-01-01 read from the zone-less fields, so ranges follow
+    # updated_at order whatever the session time zone.
+    seconds = (F.datediff(F.to_date("updated_at"), F.lit("1970-01-01")).cast("bigint") * 86400
+               + F.hour("updated_at") * 3600 + F.minute("updated_at") * 60 + F.second("updated_at"))
     events = (base.unionByName(feed)
-              .withColumn("_range", F.coalesce(F.floor(micros / F.lit(range_seconds * 1_000_000)),
+              .withColumn("_range", F.coalesce(F.floor(seconds / F.lit(range_seconds)),
                                                F.lit(-(1 << 62))).cast("bigint"))
               .withColumn("_image", F.struct(*CUSTOMER_COLUMNS[1:]))
               .withColumn("_key", F.struct("_src", "updated_at", "update_id")))

@@ -36,7 +36,9 @@ def dedupe_arrivals(stream: DataFrame, key: str = "change_seq") -> DataFrame:
 def sales_by_hour(stream: DataFrame) -> DataFrame:
     """Inserted lines per hour of ``changed_at``: count, exact sales, quantity."""
     inserts = dedupe_arrivals(stream).where(F.col("op") == "insert")
-    return (inserts.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("hour_start"))
+    ts = F.col("changed_at")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    return (inserts.groupBy(hour.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("inserts"),
                  F.sum("sales").cast("decimal(20,4)").alias("total_sales"),
                  F.sum("quantity").cast("bigint").alias("total_qty")))

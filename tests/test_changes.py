@@ -243,3 +243,20 @@ def test_scd2_history_across_ranges(spark):
                      rows_of_spark(customers.customer_scd2_history(c, u)))
     expected = duck(root).execute(sql.CUSTOMER_SCD2_HISTORY).fetchall()
     assert_same_rows(rows_of_spark(customers.customer_scd2_history(c, u, range_seconds=1)), expected)
+
+
+def test_time_zone_does_not_change_results(spark):
+    # The same jobs under a session zone with daylight saving give the same rows.
+    from ordercraft.operators import customers
+    root = data_dir("sf0.01")
+    feed = spark.read.parquet(f"{root}/line_changes.parquet")
+    c = spark.read.parquet(f"{root}/customers.parquet")
+    u = spark.read.parquet(f"{root}/customer_updates.parquet")
+    utc_late = rows_of_spark(changes.late_change_report(feed))
+    utc_hist = rows_of_spark(customers.customer_scd2_history(c, u, range_seconds=60))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(rows_of_spark(changes.late_change_report(feed)), utc_late)
+        assert_same_rows(rows_of_spark(customers.customer_scd2_history(c, u, range_seconds=60)), utc_hist)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
