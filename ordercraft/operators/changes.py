@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions import ordering
-from ordercraft.schema import LINE_COLUMNS, LINE_VALUE_COLUMNS, Tables
+from ordercraft.schema import DEFAULT_COUNTRY, LINE_COLUMNS, LINE_VALUE_COLUMNS, Tables
 
 AUDIT_COLUMNS = ["log_id", "row_id", "old_sales", "new_sales", "old_profit", "new_profit",
                  "changed_at", "changed_by"]
@@ -341,3 +341,42 @@ def scripted_change_batch(t: Tables, publish=None) -> Tables:
         t = t.with_table(table, delete_where(t.get(table), F.col(key) == value))
         step(t, [table])
     return t
+
+
+# ---- defaults, serial ids and snapshot audit -------------------------------------------
+
+# Declared column defaults: regions.country, and the audit log's time and account.
+DEFAULTS = {"country": lambda now, user: F.lit(DEFAULT_COUNTRY),
+            "changed_at": lambda now, user: (F.lit(now).cast("timestamp_ntz") if now is not None
+                                             else F.localtimestamp()),
+            "changed_by": lambda now, user: (F.lit(user) if user is not None else F.current_user())}
+
+
+def apply_defaults(df: DataFrame, columns: list[str], now=None, user=None) -> DataFrame:
+    """Add the defaulted ``columns`` that ``df`` omits; a column that is present
+    keeps its values, explicit NULLs included."""
+    missing = {c: DEFAULTS[c](now, user) for c in columns if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def assign_serial(rows: DataFrame, existing: DataFrame | None, column: str,
+                  order_by: list[Column]) -> DataFrame:
+    """Give ``rows`` ascending ids in ``column``: the largest id in ``existing``
+    plus 1, 2, … in ``order_by`` order (numbered without a single-task window)."""
+    start = (existing.select(F.coalesce(F.max(column), F.lit(0))).first()[0]
+             if existing is not None else 0)
+    numbered = ordering.row_numbers(rows, order_by, name="_serial")
+    return numbered.withColumn(column, (F.col("_serial") + F.lit(start)).cast("bigint")).drop("_serial")
+
+
+def audit_snapshot_changes(before: DataFrame, after: DataFrame, audit_log: DataFrame | None,
+                           now=None, user=None) -> DataFrame:
+    """Audit rows for lines whose sales differ between two snapshots of the line
+    table (NULL counting as a value): old and new sales and profit, the edit's
+    time and account (defaults: now and the session user), ids after the log's."""
+    old = before.select("row_id", F.col("sales").alias("old_sales"), F.col("profit").alias("old_profit"))
+    new = after.select("row_id", F.col("sales").alias("new_sales"), F.col("profit").alias("new_profit"))
+    edits = (old.join(new, "row_id").where(~F.col("old_sales").eqNullSafe(F.col("new_sales"))))
+    edits = apply_defaults(edits, ["changed_at", "changed_by"], now, user)
+    numbered = assign_serial(edits, audit_log, "log_id", [F.col("row_id").asc()])
+    return numbered.select(*AUDIT_COLUMNS)

@@ -260,3 +260,30 @@ def test_time_zone_does_not_change_results(spark):
         assert_same_rows(rows_of_spark(customers.customer_scd2_history(c, u, range_seconds=60)), utc_hist)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_snapshot_audit_defaults_and_serials(spark):
+    # Made-up lines for the test: sales 1 -> 2, 1 -> NULL, NULL -> 1, NULL -> NULL, profit-only edit.
+    import datetime as dt
+    schema = spark.read.parquet(f"{data_dir('sf0.001')}/sales_orders.parquet").schema
+    d = dt.date(2024, 1, 1)
+
+    def line(rid, sales, profit):
+        return (rid, f"SO-{rid}", d, d, "Same Day", "C1", "P1", sales, 1, Decimal("0.00"), profit)
+
+    one, two = Decimal("1.0000"), Decimal("2.0000")
+    before = spark.createDataFrame([line(1, one, one), line(2, one, one), line(3, None, one),
+                                    line(4, None, one), line(5, one, one)], schema)
+    after = spark.createDataFrame([line(1, two, one), line(2, None, one), line(3, one, one),
+                                   line(4, None, one), line(5, one, two)], schema)
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/sales_audit_log.parquet")
+    start = log.agg({"log_id": "max"}).first()[0]
+    now = dt.datetime(2025, 5, 1, 12, 0)
+    rows = changes.audit_snapshot_changes(before, after, log, now=now, user="tester").collect()
+    assert [(r["log_id"], r["row_id"], r["old_sales"], r["new_sales"]) for r in sorted(rows)] == [
+        (start + 1, 1, one, two), (start + 2, 2, one, None), (start + 3, 3, None, one)]
+    assert {r["changed_by"] for r in rows} == {"tester"} and {r["changed_at"] for r in rows} == {now}
+    # an explicit NULL is kept; only omitted columns get their default
+    regions = spark.createDataFrame([(1, "West", None)], "region_id bigint, region_name string, country string")
+    assert changes.apply_defaults(regions, ["country"]).first()["country"] is None
+    assert changes.apply_defaults(regions.drop("country"), ["country"]).first()["country"] == "United States"
