@@ -9,11 +9,10 @@ whether the value fits its type. Cells that fail become NULL and are named in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordercraft.functions import ordering
 
 # File columns of the export, in file order.
 FILE_COLUMNS = [
@@ -77,18 +76,38 @@ def read_export_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     raw = raw.select(
         *[F.col(f"`{CSV_HEADERS[c]}`").alias(c) for c in FILE_COLUMNS],
         name.alias("source_file"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
-    numbered = ordering.row_numbers(
-        raw, [F.col("source_file").asc(), F.col("_block").asc(), F.col("_seq").asc()],
-        name="line_no")
-    return numbered.select("line_no", "source_file", *FILE_COLUMNS)
+    return number_lines(raw).select("line_no", "source_file", *FILE_COLUMNS)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``line_no`` over all files in (source_file, path, block, position) order.
+
+    A scan task reads each file block front to back, so within a block the
+    generated ``_seq`` grows with the position. One small table with a row per
+    block (its first ``_seq`` and its line count) gives every block its offset;
+    a line's number is that offset plus its position in the block. The lines
+    themselves are never shuffled; the block table is joined back (broadcast
+    when adaptive execution measures it small).
+    """
+    blocks = (raw.groupBy("source_file", "_path", "_block")
+              .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    # One row per file block.
+    before = Window.orderBy("source_file", "_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (raw.join(blocks, ["source_file", "_path", "_block"])
+            .withColumn("line_no", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint"))
+            .drop("_path", "_block", "_seq", "_first", "_offset"))
 
 
 def write_export_csv(export: DataFrame, path: str) -> None:
-    """Write export lines as CSV files with headers, one folder per source file."""
-    out = export.select("source_file", *[F.col(c).alias(CSV_HEADERS[c]) for c in FILE_COLUMNS])
-    (out.repartition("source_file").sortWithinPartitions("source_file")
+    """Write export lines as CSV files with headers, one folder per source file,
+    lines in ``line_no`` order."""
+    out = export.select("source_file", "line_no",
+                        *[F.col(c).alias(CSV_HEADERS[c]) for c in FILE_COLUMNS])
+    (out.repartition("source_file").sortWithinPartitions("source_file", "line_no").drop("line_no")
      .write.mode("errorifexists").partitionBy("source_file")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -59,19 +59,21 @@ def test_export_csv_round_trip(spark):
     export = read_table(spark, data_dir("sf0.01"), "order_export")
     folder = os.path.join(tempfile.mkdtemp(prefix="ordercraft-csv-"), "export")
     write_export_csv(export, folder)
-    back = read_export_csv(spark, folder)
+    # Small splits put several blocks in each file, so line numbers cross blocks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        back = read_export_csv(spark, folder)
+        rows = back.select("line_no", "source_file", "row_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     # CSV cannot tell an empty cell from a missing one; both read back as NULL.
     from pyspark.sql import functions as F
     from ordercraft.sources.export import FILE_COLUMNS
     norm = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in FILE_COLUMNS]
-    src = export.select("source_file", *norm)
-    got = back.select("source_file", *norm)
-    assert_same_rows(rows_of_spark(got), rows_of_spark(src))
-    # line numbers follow (file name, position in file)
-    order = [r[0] for r in back.orderBy("line_no").select("source_file").collect()]
-    assert order == sorted(order)
-    # within a file, lines keep their order
-    firsts = back.orderBy("line_no").select("row_id").limit(3).collect()
-    src_firsts = (export.where(F.col("source_file") == order[0]).orderBy("line_no")
-                  .select("row_id").limit(3).collect())
-    assert firsts == src_firsts
+    assert_same_rows(rows_of_spark(back.select("source_file", *norm)),
+                     rows_of_spark(export.select("source_file", *norm)))
+    assert sorted(r["line_no"] for r in rows) == list(range(1, len(rows) + 1))
+    got = [(r["source_file"], r["row_id"]) for r in sorted(rows, key=lambda r: r["line_no"])]
+    src = [(r["source_file"], r["row_id"]) for r in
+           export.orderBy("source_file", "line_no").select("source_file", "row_id").collect()]
+    assert got == src
