@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions import labels, money, ordering
-from ordercraft.plans.star import lines_customers_regions, lines_products, star_lines
+from ordercraft.plans.star import (broadcast_if_small, lines_customers_regions, lines_products,
+                                   star_lines)
 from ordercraft.schema import Tables
 
 
@@ -194,7 +195,7 @@ def sales_quantiles_by_category(t: Tables) -> DataFrame:
     ranked = ordering.row_numbers(counts, [F.col("sales").asc()], ["category"], "_pos",
                                   weight="_c", running="_upto")
     sizes = ranked.groupBy("category").agg(F.sum("_c").alias("lines"))
-    sizes = sizes.withColumnRenamed("category", "_cat")
+    sizes = broadcast_if_small(sizes.withColumnRenamed("category", "_cat"))
     j = ranked.join(sizes, ranked["category"].eqNullSafe(sizes["_cat"])).drop("_cat")
     aggs = []
     for p in (50, 90, 99):
@@ -213,6 +214,9 @@ def line_outliers_by_sub_category(t: Tables, sigmas: int = 3) -> DataFrame:
     stats = (joined.groupBy("sub_category")
              .agg(F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_std"))
              .withColumnRenamed("sub_category", "_subcat"))
+    # One row per sub-category: broadcast (after a size check) so lines are not
+    # shuffled by a key with few values.
+    stats = broadcast_if_small(stats)
     j = joined.join(stats, joined["sub_category"].eqNullSafe(stats["_subcat"]))
     return (j.where((F.col("_std") > 0) & (x > F.col("_mean") + sigmas * F.col("_std")))
             .select("row_id", "sub_category", "sales",
