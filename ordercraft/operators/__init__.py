@@ -1,0 +1 @@
+"""Loading, validation, mutations, audit and customer maintenance."""

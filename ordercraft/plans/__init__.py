@@ -1,0 +1 @@
+"""Reports, analyses, mining, sketches, models and stored results."""

@@ -1,0 +1 @@
+"""Reading tables, the raw export and feeds, and the versioned table store."""
