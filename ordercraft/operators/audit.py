@@ -63,7 +63,7 @@ def line_sales_history(audit_log: DataFrame, chunk: int = HISTORY_CHUNK) -> Data
 def sales_as_of(lines: DataFrame, audit_log: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each line's sales as it stood at ``as_of``: the old value of its first
     edit after that moment, or its current value if none came later."""
-    after = (audit_log.where(F.col("changed_at") > F.lit(as_of).cast("timestamp_ntz"))
+    after = (audit_log.where(F.col("changed_at") > F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
              .groupBy("row_id").agg(F.min_by("old_sales", "log_id").alias("_old"),
                                     F.lit(True).alias("changed_since")))
     current = lines.where(F.col("order_date") < F.lit(as_of.date())).select("row_id", "sales")

@@ -347,7 +347,7 @@ def scripted_change_batch(t: Tables, publish=None) -> Tables:
 
 # Declared column defaults: regions.country, and the audit log's time and account.
 DEFAULTS = {"country": lambda now, user: F.lit(DEFAULT_COUNTRY),
-            "changed_at": lambda now, user: (F.lit(now).cast("timestamp_ntz") if now is not None
+            "changed_at": lambda now, user: (F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz") if now is not None
                                              else F.localtimestamp()),
             "changed_by": lambda now, user: (F.lit(user) if user is not None else F.current_user())}
 

@@ -252,12 +252,15 @@ def test_time_zone_does_not_change_results(spark):
     feed = spark.read.parquet(f"{root}/line_changes.parquet")
     c = spark.read.parquet(f"{root}/customers.parquet")
     u = spark.read.parquet(f"{root}/customer_updates.parquet")
+    from ordercraft import jobs as named
     utc_late = rows_of_spark(changes.late_change_report(feed))
     utc_hist = rows_of_spark(customers.customer_scd2_history(c, u, range_seconds=60))
+    utc_as_of = rows_of_spark(named.sales_as_of(spark, root))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         assert_same_rows(rows_of_spark(changes.late_change_report(feed)), utc_late)
         assert_same_rows(rows_of_spark(customers.customer_scd2_history(c, u, range_seconds=60)), utc_hist)
+        assert_same_rows(rows_of_spark(named.sales_as_of(spark, root)), utc_as_of)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
