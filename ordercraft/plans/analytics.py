@@ -214,9 +214,8 @@ def line_outliers_by_sub_category(t: Tables, sigmas: int = 3) -> DataFrame:
     stats = (joined.groupBy("sub_category")
              .agg(F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_std"))
              .withColumnRenamed("sub_category", "_subcat"))
-    # One row per sub-category: broadcast (after a size check) so lines are not
-    # shuffled by a key with few values.
-    stats = broadcast_if_small(stats)
+    # One row per sub-category: adaptive execution sees its measured size and
+    # broadcasts it, so lines are not shuffled by a key with few values.
     j = joined.join(stats, joined["sub_category"].eqNullSafe(stats["_subcat"]))
     return (j.where((F.col("_std") > 0) & (x > F.col("_mean") + sigmas * F.col("_std")))
             .select("row_id", "sub_category", "sales",
