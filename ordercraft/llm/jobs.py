@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm import lines, mixing, sharding, simhash, tokenize
+from ordercraft.llm import language, lines, mixing, quality, sharding, simhash, tokenize
 from ordercraft.sources.tables import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -52,3 +52,17 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """The corpus mixed to target weights by domain, language and source."""
     docs = read_table(spark, root, "documents").withColumn("domain", mixing.by_length())
     return mixing.mix_sources(docs, MIX).drop("text")
+
+
+def identified_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learned from the labelled documents that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, root, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    found = language.identify(docs, ~F.col("held_out"))
+    found = found.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy").checkpoint()
+    return language.reject(found, ~F.col("held_out"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts, perplexity and verdict of each document."""
+    return quality.judge(read_table(spark, root, "documents"))

@@ -50,13 +50,14 @@ def boilerplate_lines(docs: DataFrame, min_sites: int, min_variety: float, id_co
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_variety: float = 0.5,
                        id_col: str = "doc_id", text: str = "text", site: str = "source",
-                       removed: str = "removed_lines") -> DataFrame:
+                       removed: str = "removed_lines", length: str | None = None) -> DataFrame:
     """``docs`` without the lines found on ``min_sites`` distinct sites or more.
 
     ``min_variety`` is the least share of a line's occurrences that must have
     distinct neighbouring lines. Lines are compared without surrounding spaces;
     blank lines stay. ``removed`` counts the lines taken out of each row. Null texts
-    stay null, a null site counts as no site, rows may repeat, ids may be null.
+    stay null, a null site counts as no site, rows may repeat, ids may be null. ``length``
+    names a column to set to the number of characters left.
     """
     work_root(docs.sparkSession)
     lines, boilerplate = boilerplate_lines(docs, min_sites, min_variety, id_col, text, site)
@@ -64,9 +65,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_variety: float
             .agg(F.collect_set("line").alias("_hits")))
     parts = F.split(F.col(text), "\n")
     kept = F.filter(parts, lambda line: ~F.array_contains(F.col("_hits"), F.xxhash64(F.trim(line))))
-    return (docs.join(hits, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    out = (docs.join(hits, F.col(id_col).eqNullSafe(F.col("_id")), "left")
             .withColumn("_kept", F.when(F.col("_hits").isNotNull(), kept))
             .withColumn(removed, F.coalesce(F.size(parts) - F.size("_kept"), F.lit(0)))
             .withColumn(text, F.when(F.col("_hits").isNotNull(), F.array_join("_kept", "\n"))
                         .otherwise(F.col(text)))
             .drop("_id", "_hits", "_kept"))
+    return out.withColumn(length, F.char_length(text).cast("bigint")) if length else out

@@ -14,12 +14,13 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-TABLE_WORDS = 500_000
+TABLE_WORDS = 200_000
 _MARKED_WORD = re.compile(" +[^ ]*")
 
 
@@ -81,12 +82,14 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", ids:
         processor = load_processor(model)
         table = MarkedWords(processor)
         for batch in batches:
-            found = [table.encode(x.as_py() or "") for x in batch]
-            sizes = pa.array([0, *map(len, found)], pa.int32())
-            flat = pa.array(chain.from_iterable(found), pa.int32())
-            lists = pa.ListArray.from_arrays(pa.compute.cumulative_sum(sizes), flat)
-            texts = pa.array([processor.decode(x) if x else "" for x in found], pa.string())
-            yield pa.StructArray.from_arrays([lists, texts], ["ids", "decoded"])
+            found, texts = [np.array([], np.int32)], []
+            for x in batch:
+                own = table.encode(x.as_py() or "")
+                found.append(np.array(own, np.int32))
+                texts.append(processor.decode(own) if own else "")
+            ends = np.cumsum([len(x) for x in found], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+            yield pa.StructArray.from_arrays([lists, pa.array(texts, pa.string())], ["ids", "decoded"])
 
     udf = F.arrow_udf(encode, "ids array<int>, decoded string")
     both = "_encoded"
