@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm import language, lines, mixing, quality, sharding, simhash, tokenize
+from ordercraft.llm import language, lines, mixing, passages, quality, sharding, simhash, tokenize
 from ordercraft.sources.tables import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -21,6 +21,16 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 400-byte passages that occur more than once."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    out = passages.remove_repeats(docs, length=400)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return out.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept_bytes")).alias("n_removed"),
+                      F.size("removed_spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), words=4, budget=4)

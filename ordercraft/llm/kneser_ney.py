@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ordercraft.session import work_root
 
 ENTRIES = 400_000
-BLOCK = 1 << 20          # characters that are hashed at once
+COUNT_BLOCK = 1 << 20    # characters whose n-grams are counted at once
+SCORE_BLOCK = 1 << 17    # characters that are scored at once
 PAD = "\x02"             # stands for what precedes a text
 UNIFORM = 1 / 0x110000   # any code point, below the lowest order
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -36,26 +37,26 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def blocks(texts: Iterable[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts as blocks of about ``BLOCK`` code points.
+def blocks(texts: Iterable[str], order: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts as blocks of about ``size`` code points.
 
     Yields the characters of a block, each text part's place in it (first character
     and end) and the parts' texts. Each part follows its ``order - 1`` predecessors,
     so long texts lose no n-gram where they are cut.
     """
     back = order - 1
-    parts, places, owners, size = [], [], [], 0
+    parts, places, owners, held = [], [], [], 0
     for owner, text in enumerate(texts):
         padded = PAD * back + text
-        for at in range(back, len(padded), BLOCK):
-            part = padded[at - back:at + BLOCK]
+        for at in range(back, len(padded), size):
+            part = padded[at - back:at + size]
             parts.append(part)
-            places.append((size + back, size + len(part)))
+            places.append((held + back, held + len(part)))
             owners.append(owner)
-            size += len(part)
-            if size >= BLOCK:
+            held += len(part)
+            if held >= size:
                 yield _codes("".join(parts)), np.array(places), np.array(owners)
-                parts, places, owners, size = [], [], [], 0
+                parts, places, owners, held = [], [], [], 0
     if parts:
         yield _codes("".join(parts)), np.array(places), np.array(owners)
 
@@ -88,7 +89,7 @@ def count_ngrams(docs: DataFrame, group: Column, text: Column, order: int, clean
             for name in dict.fromkeys(groups):
                 own = np.flatnonzero(groups == name)
                 texts = (clean(batch["text"][int(i)].as_py()) for i in own)
-                for codes, places, _ in blocks(texts, order):
+                for codes, places, _ in blocks(texts, order, COUNT_BLOCK):
                     ends = np.flatnonzero(_inside(places, len(codes)))
                     _, first, n = np.unique(_hashes(codes, order)[order][ends], return_index=True,
                                             return_counts=True)
@@ -181,10 +182,10 @@ class Model:
         out[todo] += np.float32(np.log(UNIFORM))
         return out
 
-    def score(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Log likelihood of each text by group, and the texts' lengths."""
-        total, length = np.zeros((len(texts), len(self.groups))), np.zeros(len(texts), np.int64)
-        for codes, places, owners in blocks(texts, self.order):
+    def score(self, texts: Iterable[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log likelihood of each of ``size`` texts by group, and the texts' lengths."""
+        total, length = np.zeros((size, len(self.groups))), np.zeros(size, np.int64)
+        for codes, places, owners in blocks(texts, self.order, SCORE_BLOCK):
             hashes = _hashes(codes, self.order)
             ends = np.flatnonzero(_inside(places, len(codes)))
             logs = self._logs([h[ends] for h in hashes], [h[ends - 1] for h in hashes[:-1]])

@@ -42,7 +42,7 @@ def identify(docs: DataFrame, training: Column, lang: str = "lang", text: str =
         own = shared.value
         names = np.array([*own.groups, UNKNOWN], object)
         for batch in batches:
-            total, length = own.score([letters(x.as_py() or "") for x in batch])
+            total, length = own.score((letters(x.as_py() or "") for x in batch), len(batch))
             known = (length > 0) & bool(own.groups)
             best, score, entropy = np.full(len(batch), -1), np.zeros(len(batch)), np.full(len(batch), np.nan)
             if known.any():

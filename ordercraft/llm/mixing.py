@@ -18,6 +18,7 @@ from ordercraft.llm.positions import bucket_of, hash_key
 from ordercraft.session import work_root
 
 LEVELS = ("domain", "lang", "source")
+BROADCAST_LEAVES = 50_000  # a plan with so many leaves, a few megabytes, is sent to every task
 
 
 def by_length(text: str = "text") -> Column:
@@ -94,11 +95,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], sha
     plan = (plan.withColumn("passes", whole.cast("int"))
             .withColumn("rest", F.greatest(F.lit(0.0), F.col("quota") - F.col("passes") * F.col("tokens")))
             .select(*LEVELS, "passes", "rest").checkpoint())
-    plan = _null_safe(plan, _last_keys(keyed, plan), "left")
+    plan = _null_safe(plan, _last_keys(keyed, plan), "left").checkpoint()
 
     out = docs.drop(epoch)
     names = {c: f"_mix_{c}" for c in (*LEVELS, "passes", "last")}
+    small = plan.count() <= BROADCAST_LEAVES
     plan = plan.select(*[F.col(c).alias(n) for c, n in names.items()])
+    plan = F.broadcast(plan) if small else plan
     on = (domain.eqNullSafe(F.col("_mix_domain")) & out["lang"].eqNullSafe(F.col("_mix_lang"))
           & out["source"].eqNullSafe(F.col("_mix_source")))
     partial = F.coalesce(hash_key(row, "_mix_passes") <= F.col("_mix_last"), F.lit(False))

@@ -67,7 +67,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str
         column = {name: i for i, name in enumerate(own.groups)}
         for texts, groups in batches:
             counts = np.array([text_counts(x.as_py() or "") for x in texts], np.int64).reshape(-1, 5)
-            total, length = own.score([single_spaced(x.as_py() or "") for x in texts])
+            total, length = own.score((single_spaced(x.as_py() or "") for x in texts), len(texts))
             at = np.array([column.get(g.as_py(), 0) for g in groups], int)
             logs = -total[np.arange(len(at)), at] / np.maximum(length, 1)
             yield pa.StructArray.from_arrays(
