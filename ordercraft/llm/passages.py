@@ -83,6 +83,22 @@ def window_runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int,
         yield start, end - start, int(anchor), xxh3_64_intdigest(text[start:end + length - 1]), twice
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative keys; a plain sort of key and place is the fastest way to it."""
+    n = len(keys)
+    if int(keys.max()) < (1 << 62) // n:
+        return np.sort(keys * n + np.arange(n)) % n
+    return np.argsort(keys, kind="stable")
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Equal numbers from 0 without gaps for equal keys, in the keys' order."""
+    order = _order(keys)
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.append(False, np.diff(keys[order]) != 0))
+    return ranks
+
+
 class Shard:
     """The transform of some texts: suffixes in order, and the symbol before each."""
 
@@ -105,7 +121,7 @@ class Shard:
         symbols, before, after = map(np.concatenate, (symbols, before, after))
         rank = np.unique(symbols, return_inverse=True)[1]
         while (size := int(rank.max()) + 1) < len(rank):
-            rank = np.unique(rank * size + rank[after], return_inverse=True)[1]
+            rank = _ranks(rank * size + rank[after])
             after = after[after]
         self.suffixes = np.empty(len(rank), np.int64)
         self.suffixes[rank] = np.arange(len(rank))
@@ -120,7 +136,7 @@ def merge(shards: list[Shard], symbols: int) -> np.ndarray:
     block = np.zeros(len(shard), np.int64)   # suffixes not told apart so far
     for _ in range(symbols):
         now = preceding[place]
-        order = np.argsort(now, kind="stable")
+        order = _order(now)
         now, was, shard = now[order], block[order], shard[order]
         new = np.append(False, (now[1:] != now[:-1]) | (was[1:] != was[:-1]))
         block = np.cumsum(new)
