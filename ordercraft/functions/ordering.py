@@ -8,13 +8,10 @@ its rows locally, and a small table of per-slice counts turns local numbers into
 global ones. A hot partition key is spread over as many slices as its rows
 need, so no task holds more than its share.
 
-Only the per-slice count table (one row per slice and partition key present in
-it) crosses tasks; Spark joins it back and adaptive execution broadcasts it when
-it measures small. The input is first written once to the shared checkpoint
-folder, so its upstream work runs once and every branch reads the same rows
-(the inputs are aggregated results in every report that uses these helpers).
-Inputs with at most ``SINGLE_TASK_ROWS`` rows, checked on that copy, are
-numbered by one ordinary window.
+The ranged rows are written once to the shared checkpoint folder together with
+the number of their slice. Range partitioning samples its boundaries anew each time
+it runs, so the numbering and the per-slice counts must read the same copy. Only the
+count table (one row per slice and partition key present in it) crosses tasks.
 """
 
 from __future__ import annotations
@@ -27,12 +24,6 @@ from pyspark.sql import functions as F
 from ordercraft.session import work_root
 
 
-# Inputs up to this many rows are numbered by one window in one task: a size
-# bound checked on the materialised input, below which slicing costs more than
-# it saves.
-SINGLE_TASK_ROWS = 200_000
-
-
 def _slices(df: DataFrame) -> int:
     conf = df.sparkSession.conf
     return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
@@ -47,30 +38,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def row_numbers(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
                 name: str = "row_number", weight: str | None = None,
-                running: str | None = None, slices: int | None = None,
-                materialized: bool = False) -> DataFrame:
+                running: str | None = None, slices: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, … in ``order_by`` order within each ``partition_by`` group.
 
     Equal to ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))``;
     give ``order_by`` a unique tie-break so the numbering is deterministic. With
     ``weight`` and ``running``, also add the running sum of ``weight`` up to and
-    including the row, in the same order. Pass ``materialized=True`` when
-    ``df`` is already checkpointed.
+    including the row, in the same order.
     """
-    data = df if materialized else materialize(df)
-    if data.count() <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        out = data.withColumn(name, F.row_number().over(w).cast("bigint"))
-        if weight and running:
-            out = out.withColumn(running, F.sum(weight).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        return out
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
-    n = slices or _slices(data)
-    # The slice of a row is where range partitioning put it; both branches below
-    # read the same checkpointed rows, so they agree on it.
-    ranged = (data.repartitionByRange(n, *keys)
-              .withColumn("_slice", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(slices or _slices(df), *keys)
+                         .withColumn("_slice", F.spark_partition_id()))
     local_w = Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     aggs = [F.count(F.lit(1)).alias("_n")]

@@ -205,9 +205,11 @@ def fact_lines_from_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_star_from_export(spark: SparkSession, root: str) -> DataFrame:
-    """The all-or-nothing load into a fresh store; the status of each table."""
-    store = TableStore(spark, job_dir(spark, "star", fresh=True))
-    return load.load_star(_export(spark, root), store, reset=True).status
+    """The all-or-nothing load into a fresh store; the status of each table. Violations are stored beside it."""
+    base = job_dir(spark, "star", fresh=True)
+    result = load.load_star(_export(spark, root), TableStore(spark, f"{base}/store"))
+    result.violations.write.parquet(f"{base}/violations")
+    return result.status
 
 
 def load_export_with_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -283,8 +283,9 @@ class DeleteBlocked(ValueError):
 
 
 def insert_rows(df: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Strict insert: ``rows`` appended to ``df``; any existing key is an error."""
-    clash = rows.join(df.select(key), key, "left_semi")
+    """Strict insert: ``rows`` appended to ``df``; a key that exists or comes twice is an error."""
+    twice = rows.groupBy(key).count().where("count > 1").select(key)
+    clash = rows.join(df.select(key), key, "left_semi").select(key).union(twice)
     if clash.limit(1).count() > 0:
         raise KeyConflict(f"{key} already present: {[r[0] for r in clash.select(key).limit(5).collect()]}")
     return df.unionByName(rows.select(*df.columns))

@@ -21,11 +21,11 @@ def with_order_year(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS, F.year("order_date").cast("int").alias("order_year"))
 
 
-def write_sales_layout(lines: DataFrame, path: str, files_per_year: int = 8) -> None:
+def write_sales_layout(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
     """Write ``lines`` (plus ``order_year``) in the filter-friendly layout."""
-    years = max(1, lines.select(F.year("order_date")).distinct().count())
+    parts = lines.groupBy(F.year("order_date")).count().agg(F.sum(F.ceil(F.col("count") / lines_per_file)))
     laid = (with_order_year(lines)
-            .repartitionByRange(years * files_per_year, "order_year", "customer_id", "order_date")
+            .repartitionByRange(int(parts.first()[0] or 1), "order_year", "customer_id", "order_date")
             .sortWithinPartitions("order_year", "customer_id", "order_date"))
     (laid.write.mode("errorifexists").partitionBy("order_year")
      .option("parquet.bloom.filter.enabled#product_id", "true")

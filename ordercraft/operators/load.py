@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions import ordering
 from ordercraft.operators.quality import export_violations, valid_lines, violating_lines
-from ordercraft.plans.star import broadcast_if_small
 from ordercraft.schema import (CUSTOMER_COLUMNS, DEFAULT_COUNTRY, LINE_COLUMNS, STAR_TABLES,
                                Tables)
 from ordercraft.sources.export import FILE_COLUMNS, blank_to_null, conform_export
@@ -54,7 +53,7 @@ def dim_regions_from_export(export: DataFrame, order: tuple[str, ...] = ("line_n
 
 
 def _region_lookup(customers: DataFrame, regions: DataFrame) -> DataFrame:
-    lookup = broadcast_if_small(regions.select(F.col("region_name").alias("region"), "region_id"))
+    lookup = regions.select(F.col("region_name").alias("region"), "region_id")
     return customers.join(lookup, "region", "left")
 
 
@@ -110,17 +109,14 @@ def _status(spark, counts: dict[str, int], published: bool) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, published boolean, row_count bigint")
 
 
-def load_star(export: DataFrame, store: TableStore, reset: bool = False) -> LoadResult:
+def load_star(export: DataFrame, store: TableStore) -> LoadResult:
     """Validate every export line, then publish the four tables together, or
     nothing at all when any line breaks a rule.
 
-    With ``reset`` the store is first given empty tables, as a fresh database
-    would be. The published tables replace the current ones in one version.
+    The published tables replace the current ones in one version; after a failed
+    load the store is as it was.
     """
     spark = export.sparkSession
-    if reset:
-        empty = star_from_export(export.limit(0))
-        store.publish({n: empty.get(n) for n in STAR_TABLES})
     violations = export_violations(export)
     if violations.limit(1).count() > 0:
         return LoadResult(_status(spark, {}, False), violations, False)
@@ -189,7 +185,7 @@ FILE_COUNT_SCHEMA = ("source_file string, lines_read bigint, lines_rejected bigi
 
 
 def incremental_load(export: DataFrame, store: TableStore, quarantine_root: str,
-                     files: list[str] | None = None) -> DataFrame:
+                     files: list[str] | None = None, batch: str | None = None) -> DataFrame:
     """Load the export's files in ascending name into the store's star tables.
 
     Every file's new keys are computed in one pass and written once, as parts
@@ -197,40 +193,51 @@ def incremental_load(export: DataFrame, store: TableStore, quarantine_root: str,
     commit publishing its parts of all four tables together with its counts.
     Files already committed are skipped, so a rerun or a resume after a stop
     inserts nothing twice. Returns the per-file counts of all committed files.
+
+    A file may arrive in parts: with ``batch``, what is skipped is the same file in
+    the same batch, and the counts of a file's parts add up.
     """
     spark = export.sparkSession
     meta = store.meta()
     done = set(meta.get("committed_files", []))
     if files is None:
         files = [r[0] for r in export.select("source_file").distinct().orderBy("source_file").collect()]
-    todo = sorted(f for f in files if f not in done)
+    def mark(file: str) -> str:
+        return file if batch is None else f"{batch}/{file}"
+
+    todo = sorted(f for f in files if mark(f) not in done)
     if todo:
         pending = export.where(F.col("source_file").isin(todo))
         current = Tables(**{n: store.read(n) for n in STAR_TABLES})
         region_base = current.regions.select(F.coalesce(F.max("region_id"), F.lit(0))).first()[0]
-        valid = valid_lines(pending)
+        valid = ordering.materialize(valid_lines(pending))  # checked once for all four tables
         inserts = _file_inserts(valid, current, int(region_base))
         tag = f"batch-{store.current_version() or 0:08d}-{uuid.uuid4().hex[:8]}"
+        # Folders are named by number: file names may hold characters that paths escape.
+        number = F.element_at(F.create_map(*[F.lit(x) for i, f in enumerate(todo) for x in (f, i)]),
+                              F.col("source_file"))
         parts = {}
         for name, df in inserts.items():
             path = f"{store.root}/parts/{name}/{tag}"
-            df.write.mode("errorifexists").partitionBy("source_file").parquet(path)
+            (df.withColumn("file_no", number).drop("source_file")
+             .write.mode("errorifexists").partitionBy("file_no").parquet(path))
             parts[name] = path
         violations = export_violations(pending)
         rejected = pending.join(violations, "line_no", "inner")
         qpath = f"{quarantine_root}/{tag}"
-        rejected.write.mode("errorifexists").partitionBy("source_file").parquet(qpath)
-        counts = _file_counts(pending, parts, spark)
+        rejected.write.mode("errorifexists").parquet(qpath)
+        counts = _file_counts(pending, parts, spark, todo)
         written = {name: set(store._fs.list_names(path)) for name, path in parts.items()}
-        for f in todo:
-            part = f"source_file={f}"
+        for i, f in enumerate(todo):
+            part = f"file_no={i}"
             appends = {name: [f"{path}/{part}"] for name, path in parts.items()
                        if part in written[name]}
-            done.add(f)
-            store.publish(appends=appends,
-                          meta={"committed_files": sorted(done),
-                                "file_counts": {**store.meta().get("file_counts", {}),
-                                                f: counts.get(f, {})}})
+            done.add(mark(f))
+            so_far = store.meta().get("file_counts", {})
+            total = {k: so_far.get(f, {}).get(k, 0) + counts.get(f, {}).get(k, 0)
+                     for k in {*so_far.get(f, {}), *counts.get(f, {})}}
+            store.publish(appends=appends, meta={"committed_files": sorted(done),
+                                                 "file_counts": {**so_far, f: total}})
     rows = []
     for f, c in sorted(store.meta().get("file_counts", {}).items()):
         rows.append((f, c.get("lines_read", 0), c.get("lines_rejected", 0),
@@ -239,7 +246,7 @@ def incremental_load(export: DataFrame, store: TableStore, quarantine_root: str,
     return spark.createDataFrame(rows, FILE_COUNT_SCHEMA)
 
 
-def _file_counts(pending: DataFrame, parts: dict[str, str], spark) -> dict[str, dict]:
+def _file_counts(pending: DataFrame, parts: dict[str, str], spark, files: list[str]) -> dict[str, dict]:
     """Per-file counts from the export and the written parts (one small
     aggregation each; the results have one row per file)."""
     out: dict[str, dict] = {}
@@ -253,8 +260,9 @@ def _file_counts(pending: DataFrame, parts: dict[str, str], spark) -> dict[str,
     labels = {"regions": "regions_inserted", "customers": "customers_inserted",
               "products": "products_inserted", "sales_orders": "lines_inserted"}
     for name, path in parts.items():
-        if any(n.startswith("source_file=") for n in TableStore(spark, path)._fs.list_names(path)):
-            add(spark.read.parquet(path), labels[name])
+        if any(n.startswith("file_no=") for n in TableStore(spark, path)._fs.list_names(path)):
+            for i, n in spark.read.parquet(path).groupBy("file_no").count().collect():
+                out.setdefault(files[i], {})[labels[name]] = int(n)
     return out
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions import labels, money, ordering
-from ordercraft.plans.star import (broadcast_if_small, lines_customers_regions, lines_products,
+from ordercraft.plans.star import (lines_customers_regions, lines_products,
                                    star_lines)
 from ordercraft.schema import Tables
 
@@ -195,7 +195,7 @@ def sales_quantiles_by_category(t: Tables) -> DataFrame:
     ranked = ordering.row_numbers(counts, [F.col("sales").asc()], ["category"], "_pos",
                                   weight="_c", running="_upto")
     sizes = ranked.groupBy("category").agg(F.sum("_c").alias("lines"))
-    sizes = broadcast_if_small(sizes.withColumnRenamed("category", "_cat"))
+    sizes = sizes.withColumnRenamed("category", "_cat")
     j = ranked.join(sizes, ranked["category"].eqNullSafe(sizes["_cat"])).drop("_cat")
     aggs = []
     for p in (50, 90, 99):

@@ -1,13 +1,8 @@
 """Association analysis of order baskets.
 
 Product pairs: a pair needs to share at least two orders, so products in fewer
-than two orders are dropped first. Orders with at most ``max_basket`` distinct
-products emit their pairs through a self-join (at most ``max_basket**2 / 2``
-rows per order). Larger orders never emit all their pairs: a candidate pair's count from large orders
-is found by joining it to the large orders of its first product and keeping
-those that also hold the second, and pairs met only in large orders come from
-the products two large orders share, every one of which already meets the
-two-order threshold. Counts are exact either way.
+than two orders are dropped first. Each order then joins to itself in blocks of
+products, whatever its size, and the pairs are counted by aggregation.
 
 Itemsets of sub-categories use Spark ML's parallel FP-Growth.
 """
@@ -23,47 +18,36 @@ from ordercraft.plans.star import lines_products
 from ordercraft.schema import Tables
 
 
-def _pairs_within(df: DataFrame, group: str, item: str) -> DataFrame:
-    """(a, b) with a < b for items sharing ``group`` (used on bounded groups)."""
-    x = df.select(F.col(group).alias("_g"), F.col(item).alias("product_a"))
-    y = df.select(F.col(group).alias("_g2"), F.col(item).alias("product_b"))
-    return x.join(y, (F.col("_g") == F.col("_g2")) & (F.col("product_a") < F.col("product_b")))
+BLOCK_PRODUCTS = 64
 
 
-def product_pair_affinity(t: Tables, min_orders: int = 2, max_basket: int = 64) -> DataFrame:
+def _pairs_within_orders(basket: DataFrame) -> DataFrame:
+    """``(product_a, product_b)`` with a < b for each order that holds both.
+
+    The products of an order are divided into blocks of about ``BLOCK_PRODUCTS``, and
+    two blocks meet under a key of their own, so a large order is many small joins.
+    """
+    sizes = basket.groupBy("order_id").agg(F.ceil(F.count("*") / BLOCK_PRODUCTS).cast("int").alias("blocks"))
+    placed = (basket.join(sizes, "order_id")
+              .withColumn("own", F.pmod(F.hash("product_id"), F.col("blocks")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    a = placed.select("order_id", F.col("own").alias("i"), F.col("other").alias("j"),
+                      F.col("product_id").alias("product_a"))
+    b = placed.select("order_id", F.col("other").alias("i"), F.col("own").alias("j"),
+                      F.col("product_id").alias("product_b"))
+    return a.join(b, ["order_id", "i", "j"]).where("product_a < product_b").select("product_a", "product_b")
+
+
+def product_pair_affinity(t: Tables, min_orders: int = 2) -> DataFrame:
     """Support, confidence and lift of product pairs bought together in at
     least ``min_orders`` orders."""
     basket = materialize(t.sales_orders.where(F.col("product_id").isNotNull())
                          .select("order_id", "product_id").distinct())
     orders = basket.select(F.countDistinct("order_id")).first()[0]
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
     frequent = per_product.where(F.col("n") >= min_orders).select("product_id")
-    kept = basket.join(frequent, "product_id", "left_semi").join(sizes, "order_id")
-    light = kept.where(F.col("_size") <= max_basket)
-    heavy = kept.where(F.col("_size") > max_basket).select("order_id", "product_id")
-
-    light_pairs = (_pairs_within(light, "order_id", "product_id")
-                   .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_light")))
-    # Pairs seen only in large orders: the products shared by two large orders.
-    shared = (heavy.select(F.col("order_id").alias("_o1"), "product_id")
-              .join(heavy.select(F.col("order_id").alias("_o2"), "product_id"), "product_id")
-              .where(F.col("_o1") < F.col("_o2")))
-    heavy_pairs = (_pairs_within(shared.select(F.concat_ws("\u0000", "_o1", "_o2").alias("_g"),
-                                               "product_id"), "_g", "product_id")
-                   .select("product_a", "product_b").distinct())
-    candidates = (light_pairs.join(heavy_pairs,
-                                   ["product_a", "product_b"], "full")
-                  .select("product_a", "product_b", F.coalesce("_light", F.lit(0)).alias("_light")))
-    # Occurrences in large orders: follow each candidate to the large orders of
-    # its first product, keep those also holding the second product.
-    ha = heavy.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_a"))
-    hb = heavy.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b"))
-    in_heavy = (candidates.select("product_a", "product_b").join(ha, "product_a")
-                .join(hb, ["_o", "product_b"]).groupBy("product_a", "product_b")
-                .agg(F.count(F.lit(1)).alias("_heavy")))
-    counted = (candidates.join(in_heavy, ["product_a", "product_b"], "left")
-               .withColumn("together", (F.col("_light") + F.coalesce("_heavy", F.lit(0))).cast("bigint"))
+    pairs = _pairs_within_orders(basket.join(frequent, "product_id", "left_semi"))
+    counted = (pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("together"))
                .where(F.col("together") >= min_orders))
     na = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("_na"))
     nb = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("_nb"))

@@ -4,37 +4,22 @@ Region belongs to the customer, not to the order, so a line reaches its region
 through its customer. Every report join is inner: lines whose customer,
 product or region is missing drop out of joined reports.
 
-Only ``regions`` is broadcast explicitly, after checking that it is small;
-customers and products grow with the data, so their join strategy is left to
-Catalyst and adaptive execution (broadcast when measured small, otherwise a
-sort-merge join with skewed partitions split).
+The join strategy is left to Catalyst and adaptive execution: a dimension is
+broadcast when it measures small, otherwise a sort-merge join splits skewed
+partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordercraft.schema import Tables
 
-# Largest dimension we broadcast without measuring it first.
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of ``df``.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def customers_with_region(t: Tables, customer_cols: tuple[str, ...] = ()) -> DataFrame:
     """Customers inner-joined to their region: ``customer_id``, ``region_name`` and
     the requested customer columns."""
-    regions = broadcast_if_small(t.regions.select("region_id", "region_name"))
+    regions = t.regions.select("region_id", "region_name")
     cols = ["customer_id", "region_id", *customer_cols]
     return t.customers.select(*dict.fromkeys(cols)).join(regions, "region_id", "inner").drop("region_id")
 

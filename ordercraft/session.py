@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,13 +45,17 @@ def work_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             root = jdir.get()
+            spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="ordercraft-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not current.isDefined() or root not in current.get():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
@@ -64,6 +67,6 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     base = f"{work_root(spark)}/ordercraft/{name}"
     if fresh:
         base = f"{base}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in base or base.startswith("file:"):
-        os.makedirs(base.removeprefix("file:"), exist_ok=True)
+    path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     return base

@@ -50,9 +50,9 @@ TYPED_COLUMNS = {
     "quantity": "int", "discount": "decimal(4,2)", "profit": "decimal(10,4)",
 }
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-MDY_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+MDY_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def read_export_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

@@ -3,8 +3,9 @@
 Each micro-batch takes one new file (the file source remembers which files it
 has read in its checkpoint) and loads it with ``operators.load.incremental_load``,
 which commits the file's inserts to all four tables together and records the
-file as committed. A batch replayed after a restart finds its file committed
-and inserts nothing, so every file is loaded exactly once.
+file as committed for that batch. A batch replayed after a restart finds its files
+committed and inserts nothing, so every line is loaded exactly once, also if an export
+file lands as several stored files.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def start_export_stream(spark: SparkSession, folder: str, store: TableStore, qua
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         files = sorted(r[0] for r in batch.select("source_file").distinct().collect())
         if files:
-            incremental_load(batch, store, quarantine_root, files)
+            incremental_load(batch, store, quarantine_root, files, batch=f"batch-{batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer

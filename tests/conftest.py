@@ -1,22 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB over the same tables."""
+"""Shared fixtures: one local Spark session and the folders of the given tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ordercraft.session import build_session
-
-TABLES = ["regions", "customers", "products", "sales_orders", "sales_audit_log",
-          "order_export", "line_changes", "customer_updates"]
-
-
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
+from stored_tables import data_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,12 +32,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return data_dir("sf0.01")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -12,7 +12,8 @@ from decimal import Decimal
 import pytest
 
 from compare import assert_same_rows, rows_of_spark
-from conftest import data_dir, duck
+from small_tables import small_tables
+from stored_tables import data_dir, duck
 from ordercraft import jobs
 from ordercraft.operators import changes
 from ordercraft.operators import changes_sql as sql
@@ -22,8 +23,6 @@ CASES = {
     "dedupe_change_deliveries": (jobs.dedupe_change_deliveries, sql.DEDUPE_CHANGE_DELIVERIES),
     "latest_line_state": (jobs.latest_line_state, sql.LATEST_LINE_STATE),
     "late_change_report": (jobs.late_change_report, sql.LATE_CHANGE_REPORT),
-    "bulk_discount": (jobs.bulk_discount, sql.BULK_DISCOUNT),
-    "scripted_change_batch": (jobs.scripted_change_batch, sql.SCRIPTED_CHANGE_BATCH),
     "delete_lines_where": (jobs.delete_lines_where, sql.DELETE_LINES_WHERE),
     "delete_blockers": (jobs.delete_blockers, sql.DELETE_BLOCKERS),
     "audit_activity_by_user": (jobs.audit_activity_by_user, sql.AUDIT_ACTIVITY_BY_USER),
@@ -290,3 +289,17 @@ def test_snapshot_audit_defaults_and_serials(spark):
     regions = spark.createDataFrame([(1, "West", None)], "region_id bigint, region_name string, country string")
     assert changes.apply_defaults(regions, ["country"]).first()["country"] is None
     assert changes.apply_defaults(regions.drop("country"), ["country"]).first()["country"] == "United States"
+
+
+def test_bulk_discount_by_hand(spark):
+    t = small_tables(spark)
+    after = {r["row_id"]: str(r["discount"]) for r in changes.bulk_discount(t).collect()}
+    # the only phone bought by a customer in the West is line 4
+    assert after == {i: "0.15" if i == 4 else "0.10" for i in range(1, 9)}
+
+
+def test_insert_refuses_repeated_new_keys(spark):
+    rows = small_tables(spark).regions
+    with pytest.raises(changes.KeyConflict):
+        changes.insert_rows(rows.limit(0), rows.union(rows), "region_id")
+    assert changes.insert_rows(rows.limit(0), rows, "region_id").count() == 2

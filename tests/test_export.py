@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, rows_of_spark
-from conftest import data_dir, duck
+from stored_tables import data_dir, duck
 from ordercraft import jobs
 from ordercraft.operators import export_sql as sql
 from ordercraft.operators import quality_sql

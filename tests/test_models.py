@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
-from conftest import data_dir, duck
+from stored_tables import data_dir, duck
 from ordercraft import jobs
 from ordercraft.plans import mining, models
 from ordercraft.plans import mining_sql as sql
@@ -26,14 +26,12 @@ def test_pair_affinity_matches_sql(spark, sf):
     assert_same_rows(rows_of_spark(jobs.product_pair_affinity(spark, root)), expected)
 
 
-def test_pair_affinity_large_orders_path_is_exact(spark):
-    # Treat every order with more than one product as large: all counts then
-    # come from the large-order path and must not change.
+@pytest.mark.parametrize("size", [1, 3])
+def test_pair_affinity_in_small_blocks(spark, monkeypatch, size):
     t = read_tables(spark, data_dir("sf0.01"), ("sales_orders",))
-    assert_same_rows(rows_of_spark(mining.product_pair_affinity(t, max_basket=1)),
-                     rows_of_spark(mining.product_pair_affinity(t)))
-    assert_same_rows(rows_of_spark(mining.product_pair_affinity(t, max_basket=3)),
-                     rows_of_spark(mining.product_pair_affinity(t)))
+    expected = rows_of_spark(mining.product_pair_affinity(t))
+    monkeypatch.setattr(mining, "BLOCK_PRODUCTS", size)
+    assert_same_rows(rows_of_spark(mining.product_pair_affinity(t)), expected)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

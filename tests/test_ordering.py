@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from ordercraft.functions import ordering
 
 
-@pytest.fixture(params=[0, 10**9], ids=["sliced", "single-task"])
-def threshold(request, monkeypatch):
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", request.param)
-    return request.param
+@pytest.fixture(params=["100", "2"])
+def sampled(request, spark):
+    """Rows that range partitioning samples per task; with few, each run finds other boundaries."""
+    name = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.unset(name)
 
 
 def sample_rows(n=3000, seed=3):
@@ -29,7 +32,7 @@ def sample_rows(n=3000, seed=3):
     return rows
 
 
-def test_row_numbers_and_running_sums(spark, threshold):
+def test_row_numbers_and_running_sums(spark, sampled):
     df = spark.createDataFrame(sample_rows(), "id bigint, g string, v decimal(10,2)").repartition(7)
     order = [F.col("v").desc_nulls_first(), F.col("id").asc()]
     got = ordering.row_numbers(df, order, ["g"], "rn", weight="v", running="run")
@@ -41,7 +44,7 @@ def test_row_numbers_and_running_sums(spark, threshold):
     assert sorted(r[0] for r in glob.select("rn").collect()) == list(range(1, 3001))
 
 
-def test_rank_and_dense_rank(spark, threshold):
+def test_rank_and_dense_rank(spark, sampled):
     df = spark.createDataFrame(sample_rows(), "id bigint, g string, v decimal(10,2)")
     got = ordering.dense_rank(ordering.rank(df, "v", True, ["g"], "r"), "v", True, (), "d")
     want = df.select("id",

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from stored_tables import data_dir
 from ordercraft import jobs
 from ordercraft.sources.store import TableStore
 from ordercraft.sources.tables import read_tables

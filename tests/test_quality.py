@@ -8,7 +8,7 @@ import tempfile
 from decimal import Decimal
 
 from compare import assert_same_rows, rows_of_spark
-from conftest import data_dir
+from stored_tables import data_dir
 from ordercraft.operators import quality
 from ordercraft.schema import CUSTOMERS, PRODUCTS, REGIONS, SALES_ORDERS, Tables
 from ordercraft.sources.export import read_export_csv, write_export_csv

@@ -8,11 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
-from conftest import data_dir, duck
+from stored_tables import data_dir
 from ordercraft import jobs
 from ordercraft.operators import layout, load
 from ordercraft.plans import publish, reports
-from ordercraft.plans import reports_sql as sql
 from ordercraft.sources.store import TableStore
 from ordercraft.sources.tables import read_table, read_tables
 
@@ -26,7 +25,7 @@ def test_materialize_kpi_is_a_snapshot(spark):
     t = read_tables(spark, root)
     store = TableStore(spark, fresh("kpi"))
     first = publish.materialize_kpi(t, store)
-    assert_same_rows(rows_of_spark(first), duck(root).execute(sql.KPI_DASHBOARD).fetchall())
+    assert_same_rows(rows_of_spark(first), rows_of_spark(reports.kpi_dashboard(t)))
     smaller = t.with_table("sales_orders", t.sales_orders.where(F.year("order_date") == 2023))
     # the stored rows do not follow the tables until the job runs again
     assert_same_rows(rows_of_spark(store.read("kpi_dashboard")), rows_of_spark(first))
@@ -63,18 +62,18 @@ def test_sales_layout_round_trip_and_pruning(spark):
 def test_load_star_publishes_all_or_nothing(spark):
     export = read_table(spark, data_dir("sf0.01"), "order_export")
     store = TableStore(spark, fresh("star"))
-    result = load.load_star(export, store, reset=True)
+    result = load.load_star(export, store)
     assert not result.published and result.violations.count() > 0
     assert {r[0]: r[1] for r in result.status.select("table_name", "row_count").collect()} == {
         "regions": 0, "customers": 0, "products": 0, "sales_orders": 0}
-    # only the reset version exists: nothing from the failed load was published
-    assert store.current_version() == 1 and store.read("sales_orders").count() == 0
+    assert not store.current_version()
     from ordercraft.operators.quality import valid_lines
     clean = valid_lines(export)
     ok = load.load_star(clean, store)
     assert ok.published
     first = {n: rows_of_spark(store.read(n)) for n in ("regions", "customers", "products", "sales_orders")}
     load.load_star(clean, store)
+    assert not load.load_star(export, store).published  # the tables stay as they were
     for n, rows in first.items():
         assert_same_rows(rows_of_spark(store.read(n)), rows)
 
@@ -95,3 +94,21 @@ def test_incremental_load_resumes(spark):
     assert_same_rows(rows_of_spark(again), rows_of_spark(all_counts))
     for n in ("regions", "customers", "products", "sales_orders"):
         assert_same_rows(rows_of_spark(stepped.read(n)), rows_of_spark(one_go.read(n)))
+
+
+def test_incremental_load_of_escaped_names_and_parts(spark):
+    root = data_dir("sf0.001")
+    export = read_table(spark, root, "order_export").withColumn(
+        "source_file", F.concat(F.lit("shop#1: "), F.crc32(F.col("source_file").cast("binary")) % 2))
+    whole, parts = TableStore(spark, fresh("inc3")), TableStore(spark, fresh("inc4"))
+    for store in (whole, parts):
+        load.initial_tables(read_tables(spark, root), store)
+    before = whole.read("sales_orders").count()
+    counts = load.incremental_load(export, whole, fresh("q3"))
+    inserted = counts.agg(F.sum("lines_inserted")).first()[0]
+    assert inserted > 0 and whole.read("sales_orders").count() == before + inserted
+    # each file lands in two parts; the second delivery of a part changes nothing
+    for batch in (0, 1, 1):
+        load.incremental_load(export.where(F.col("line_no") % 2 == batch), parts, fresh("q4"), batch=f"b{batch}")
+    keys = [sorted(r[0] for r in s.read("sales_orders").select("row_id").collect()) for s in (whole, parts)]
+    assert keys[0] == keys[1]
