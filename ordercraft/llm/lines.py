@@ -33,18 +33,21 @@ def boilerplate_lines(docs: DataFrame, min_sites: int, min_variety: float, id_co
     lines = (docs.select(F.col(id_col).alias("id"), F.col(site).alias("site"), F.explode(around).alias("l"))
              .select("id", "site", "l.line", F.xxhash64("l.above", "l.below").alias("between"))
              .where(F.col("line").isNotNull() & (F.col("line") != blank)).checkpoint())
-    often = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
-    spread = (lines.join(often, "line").groupBy("line")
-              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")))
+    # One row for each site of a line, so a line that a third of all documents have is no large group.
+    placed = lines.groupBy("line", "site").agg(F.count("*").alias("n"))
+    often = placed.groupBy("line").agg(F.sum("n").alias("n")).where(F.col("n") >= min_sites).select("line")
+    placed = placed.join(often, "line").checkpoint()
+    spread = placed.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
     margin = max(1.0, NEAR * min_sites)
     spread = spread.where(F.col("sites") >= min_sites - margin).checkpoint()
     near = spread.where(F.col("sites") <= min_sites + margin).select("line")
-    counted = (lines.join(near, "line").groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    counted = (placed.join(near, "line").groupBy("line").agg(F.count("site").alias("sites"))
                .where(F.col("sites") >= min_sites).select("line"))
     wide = spread.where(F.col("sites") > min_sites + margin).select("line").union(counted)
-    varied = (lines.join(wide, "line").groupBy("line", "between").count().groupBy("line")
+    varied = (lines.groupBy("line", "between").count().groupBy("line")
               .agg((F.count("*") / F.sum("count")).alias("variety"))
-              .where(F.col("variety") >= min_variety).select("line"))
+              .where(F.col("variety") >= min_variety).join(wide, "line").select("line"))
     return lines, varied
 
 
