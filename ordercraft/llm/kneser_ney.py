@@ -78,6 +78,35 @@ def _hashes(codes: np.ndarray, order: int) -> list[np.ndarray]:
     return out
 
 
+def distinct_ngrams(codes: np.ndarray, ends: np.ndarray, order: int) -> tuple[list[str], np.ndarray]:
+    """The distinct n-grams whose last characters stand at ``ends``, and how often each occurs.
+
+    An n-gram is sorted as one number whose digits are its characters' places in the
+    block's alphabet. Where such numbers would not fit 64 bits, halves are counted apart.
+    """
+    found = np.zeros(0x110000, bool)
+    found[codes] = True
+    alphabet = np.flatnonzero(found)
+    if len(alphabet) ** order >= 1 << 64:
+        cut = len(ends) // 2
+        first, last = (distinct_ngrams(codes[part[0] - order + 1:part[-1] + 1], part - part[0] + order - 1, order)
+                       for part in (ends[:cut], ends[cut:]))
+        return first[0] + last[0], np.concatenate([first[1], last[1]])
+    digit = np.zeros(0x110000, np.uint64)
+    digit[alphabet] = np.arange(len(alphabet))
+    digits, base = digit[codes], np.uint64(len(alphabet))
+    numbers = np.zeros(len(ends), np.uint64)
+    for back in range(order - 1, -1, -1):
+        numbers = numbers * base + digits[ends - back]
+    numbers, n = np.unique(numbers, return_counts=True)
+    chars = np.empty((len(n), order), np.uint32)
+    for i in range(order - 1, -1, -1):
+        numbers, rest = np.divmod(numbers, base)
+        chars[:, i] = alphabet[rest]
+    flat = chars.tobytes().decode("utf-32-le")
+    return [flat[i:i + order] for i in range(0, len(flat), order)], n
+
+
 def count_ngrams(docs: DataFrame, group: Column, text: Column, order: int, clean) -> DataFrame:
     """``(grp, gram, n)``: how often each n-gram of ``order`` occurs in the texts of a group.
 
@@ -90,12 +119,7 @@ def count_ngrams(docs: DataFrame, group: Column, text: Column, order: int, clean
                 own = np.flatnonzero(groups == name)
                 texts = (clean(batch["text"][int(i)].as_py()) for i in own)
                 for codes, places, _ in blocks(texts, order, COUNT_BLOCK):
-                    ends = np.flatnonzero(_inside(places, len(codes)))
-                    _, first, n = np.unique(_hashes(codes, order)[order][ends], return_index=True,
-                                            return_counts=True)
-                    at = ends[first][:, None] + np.arange(1 - order, 1)
-                    flat = codes[at].tobytes().decode("utf-32-le")
-                    grams = [flat[i:i + order] for i in range(0, len(flat), order)]
+                    grams, n = distinct_ngrams(codes, np.flatnonzero(_inside(places, len(codes))), order)
                     yield pa.record_batch({"grp": pa.array([name] * len(n), pa.string()),
                                            "gram": pa.array(grams, pa.string()), "n": pa.array(n, pa.int64())})
 
@@ -114,6 +138,27 @@ def _discount(modified: bool) -> Column:
     return F.greatest(F.lit(0.1), F.least(d, F.col("n") - 0.05))
 
 
+class SortedHashes:
+    """Distinct hashes in ascending order, with the place where each range of leading bits starts."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.size = len(hashes)
+        self.hashes = np.append(hashes, np.uint64(2 ** 64 - 1))  # ends each search
+        bits = max(1, self.size.bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes ``wanted`` are present, and the places of those."""
+        at = self.starts[wanted >> self.shift]
+        behind = np.flatnonzero(self.hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < wanted[behind]]
+        hit = (self.hashes[at] == wanted) & (at < self.size)
+        return hit, at[hit]
+
+
 class Model:
     """Sorted hash arrays with the log probability of each n-gram and the weight of each context."""
 
@@ -140,9 +185,9 @@ class Model:
                 below = np.full(own.shape, UNIFORM)
             else:
                 below = np.exp(self._lookup(k - 1, lower[first], codes[first][:, 1:]))
-            self.grams.append(keys)
+            self.grams.append(SortedHashes(keys))
             self.logs.append(np.log(own + left[to[first]] * below).astype(np.float32))
-            self.contexts.append(places)
+            self.contexts.append(SortedHashes(places))
             self.weights.append(np.log(left).astype(np.float32))
 
     def _lookup(self, k: int, keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -166,17 +211,12 @@ class Model:
         out = np.zeros((len(hashes[0]), len(self.groups)), np.float32)
         todo = np.arange(len(out))
         for k in range(len(hashes) - 1, 0, -1):
-            keys = self.grams[k]
-            if len(keys):
-                wanted = hashes[k][todo]
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                hit = keys[at] == wanted
-                out[todo[hit]] += self.logs[k][at[hit]]
+            if self.grams[k].size:
+                hit, at = self.grams[k].find(hashes[k][todo])
+                out[todo[hit]] += self.logs[k][at]
                 todo = todo[~hit]
-                places, wanted = self.contexts[k], contexts[k - 1][todo]
-                at = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
-                hit = places[at] == wanted
-                out[todo[hit]] += self.weights[k][at[hit]]
+                hit, at = self.contexts[k].find(contexts[k - 1][todo])
+                out[todo[hit]] += self.weights[k][at]
             if not len(todo):
                 return out
         out[todo] += np.float32(np.log(UNIFORM))

@@ -93,3 +93,14 @@ def test_quality_verdicts(spark):
     assert {r["doc_id"] for r in out if r["base_failed"]} == {100, 101, 102}
     assert {r["doc_id"] for r in out if not r["kept"]} == {100, 101, 102, 103}
     assert quality.keep_good(docs).count() == 62 and quality.judge(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("alphabet", [3, 200, 20_000])
+def test_distinct_ngrams_in_alphabets_of_any_size(alphabet):
+    codes = np.random.default_rng(1).integers(0x10000, 0x10000 + alphabet, 30_000).astype(np.uint32)
+    text = codes.tobytes().decode("utf-32-le")
+    grams, n = kneser_ney.distinct_ngrams(codes, np.arange(4, len(codes)), 5)
+    counted = Counter()
+    for gram, times in zip(grams, n.tolist()):
+        counted[gram] += times
+    assert counted == Counter(text[i:i + 5] for i in range(len(text) - 4))
