@@ -67,6 +67,7 @@ def reject(predicted: DataFrame, training: Column, reject_share: float = 0.001)
     ``reject_share`` of the training texts predicted so. Texts without a prediction are rejected."""
     limits = predicted.where(training).groupBy(F.col("lang_pred").alias("_l")).agg(
         F.percentile_approx("cross_entropy", 1 - reject_share, 10_000).alias("_limit"))
-    return (predicted.join(limits, F.col("lang_pred") == F.col("_l"), "left")
+    # One row for each language of the models, which every task held for the prediction.
+    return (predicted.join(F.broadcast(limits), F.col("lang_pred") == F.col("_l"), "left")
             .withColumn("rejected", F.coalesce(F.col("cross_entropy") > F.col("_limit"), F.lit(True)))
             .drop("_l", "_limit"))

@@ -84,7 +84,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str
               .select("_g", (F.col("q")[1] - WIDTH * (F.col("q")[2] - F.col("q")[0])).alias("_low"),
                       (F.col("q")[1] + WIDTH * (F.col("q")[2] - F.col("q")[0])).alias("_high")))
     kept = ~F.col("base_failed") & F.col("log_perplexity").between(F.col("_low"), F.col("_high"))
-    return (out.join(bounds, F.col("_group") == F.col("_g"), "left")
+    # One row for each language of the model, which every task holds already.
+    return (out.join(F.broadcast(bounds), F.col("_group") == F.col("_g"), "left")
             .withColumn("kept", F.coalesce(kept, F.lit(False)))
             .withColumn("perplexity", F.exp("log_perplexity"))
             .select(id_col, *fields, "base_failed", "kept", "perplexity"))
