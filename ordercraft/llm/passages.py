@@ -173,6 +173,8 @@ def _intervals(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _merge_texts(length: int):
     def work(table: pa.Table) -> pa.Table:
+        keys = zip(table["anchor"].to_pylist(), table["body_hash"].to_pylist())
+        table = table.take(pa.array(sorted({key: i for i, key in enumerate(keys)}.values())))
         found = repeated_windows(table["body"].to_pylist(), length)
         out = [(i, *map(np.asarray, _intervals(at))) for i, at in enumerate(found) if len(at)]
         rows = np.repeat([i for i, _, _ in out], [len(a) for _, a, _ in out]).astype(np.int64)
@@ -183,8 +185,30 @@ def _merge_texts(length: int):
     return work
 
 
+def _wanted_texts(length: int, text: str):
+    """Cuts the wanted runs out of the first copy of each text that a task meets."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            bodies, wanted, out = batch[text].cast(pa.binary()), batch["_wanted"], []
+            for i, key in enumerate(batch["_key"].to_pylist()):
+                if key not in seen:
+                    seen.add(key)
+                    body = bodies[i].as_py()
+                    out += [(w["anchor"], w["body_hash"], body[w["start"]:w["start"] + w["n"] + length - 1])
+                            for w in wanted[i].as_py()]
+            anchor, body_hash, body = zip(*out) if out else [()] * 3
+            yield pa.record_batch([pa.array(anchor, pa.int64()), pa.array(body_hash, pa.int64()),
+                                   pa.array(body, pa.binary())], ["anchor", "body_hash", "body"])
+    return work
+
+
 def repeated_spans(docs: DataFrame, length: int, text: str) -> DataFrame:
-    """``(key, spans)``: for the hash of each text with repeated passages, where they lie."""
+    """``(key, spans)``: for the hash of each text with repeated passages, where they lie.
+
+    ``docs`` has the hash of each text as ``_key``. Its rows are joined whole, as the
+    caller joins them again: Spark then shuffles the texts once for both joins.
+    """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(key, *run) for key, body in zip(batch["key"].to_pylist(), batch["body"])
@@ -195,7 +219,7 @@ def repeated_spans(docs: DataFrame, length: int, text: str) -> DataFrame:
                                    *signed, pa.array(twice, pa.bool_())],
                                   ["key", "start", "n", "anchor", "body_hash", "twice"])
 
-    bodies = docs.select(F.xxhash64(text).alias("key"), F.col(text).cast("binary").alias("body")).where("body is not null")
+    bodies = docs.select(F.col("_key").alias("key"), F.col(text).cast("binary").alias("body")).where("body is not null")
     found = (bodies.mapInArrow(runs, "key bigint, start int, n int, anchor bigint, body_hash bigint, twice boolean")
              .groupBy("key", "start", "n", "anchor", "body_hash", "twice").agg(F.count("*").alias("copies")).checkpoint())
     same = found.groupBy("anchor", "body_hash").agg(
@@ -204,11 +228,10 @@ def repeated_spans(docs: DataFrame, length: int, text: str) -> DataFrame:
               .where("texts > 1 or twice").select("anchor"))
     wanted = same.join(shared, "anchor").select("anchor", "body_hash", "one.*").checkpoint()
     tasks = max(1, (wanted.agg(F.sum(F.col("n") + length)).first()[0] or 0) // MERGE_BYTES)
-    parts = F.transform("wanted", lambda w: F.struct(w["anchor"].alias("anchor"), w["body_hash"].alias("body_hash"),
-                        F.substring(F.col("body"), w["start"] + 1, w["n"] + length - 1).alias("body")))
-    texts = (bodies.join(wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "body_hash", "start", "n"))
-                                                   .alias("wanted")), "key")
-             .select(F.explode(parts).alias("p")).select("p.*").dropDuplicates(["anchor", "body_hash"]))
+    runs_of = wanted.groupBy(F.col("key").alias("_key")).agg(
+        F.collect_list(F.struct("anchor", "body_hash", "start", "n")).alias("_wanted"))
+    texts = docs.join(runs_of, "_key").mapInArrow(_wanted_texts(length, text),
+                                                  "anchor bigint, body_hash bigint, body binary")
     merged = (texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
               .applyInArrow(_merge_texts(length), "anchor bigint, body_hash bigint, low int, high int"))
     whole = same.where("copies > 1").select("anchor", "body_hash", F.lit(0).alias("low"), (F.col("one.n") - 1).alias("high"))
@@ -250,8 +273,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", remov
             yield pa.StructArray.from_arrays([pa.array(ranges, kind), pa.array(rest, pa.binary())], ["spans", "rest"])
 
     udf = F.arrow_udf(cut, "spans array<struct<low: int, high: int>>, rest binary")
-    spans = repeated_spans(docs, length, text).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
-    return (docs.join(spans, F.xxhash64(text) == F.col("_key"), "left")
+    keyed = docs.withColumn("_key", F.xxhash64(text))
+    spans = repeated_spans(keyed, length, text).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
+    return (keyed.join(spans, "_key", "left")
             .withColumn("_cut", udf(F.col(text).cast("binary"), F.col("_spans")))
             .withColumns({removed: F.col("_cut")["spans"], kept: F.col("_cut")["rest"]})
             .drop("_key", "_spans", "_cut"))
