@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ordercraft.operators import audit, changes, customers, layout, load, quality
-from ordercraft.plans import analytics, approx, mining, models, publish, reports
+from ordercraft.operators import audit, changes, customers, flat, layout, load, offered, quality
+from ordercraft.plans import analytics, approx, mining, models, publish, reports, trends
 from ordercraft.session import job_dir
 from ordercraft.sources import export as export_source
 from ordercraft.sources.store import TableStore
@@ -178,10 +178,10 @@ def conform_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Violations of the export, written to a quarantine folder and read back."""
-    out = f"{job_dir(spark, 'export_violations', fresh=True)}/violations"
-    quality.export_violations(_export(spark, root)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    """Violations of the export; the lines themselves are written to a quarantine folder with them."""
+    out = f"{job_dir(spark, 'export_violations', fresh=True)}/lines"
+    quality.rejected_lines(_export(spark, root)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("line_no", "rule", "column_name", "value")
 
 
 def dedupe_export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -446,3 +446,57 @@ def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def star_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.star_constraint_violations(read_tables(spark, root))
+
+
+# ---- further checks, edits and trends ---------------------------------------------------
+
+ACCOUNT = "pricing_job"
+
+
+def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    return trends.customer_churn_risk(read_tables(spark, root, ("customers", "sales_orders")), RFM_AS_OF)
+
+
+def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return trends.sales_change_drivers(read_tables(spark, root, ("products", "sales_orders")))
+
+
+def export_file_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.export_file_profile(_export(spark, root))
+
+
+def loaded_line_differences(spark: SparkSession, root: str) -> DataFrame:
+    return offered.loaded_line_differences(read_table(spark, root, "sales_orders"), _export(spark, root))
+
+
+def insert_checked_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Append the export lines that obey every rule; the verdict on each line."""
+    base = job_dir(spark, "insert_checked", fresh=True)
+    store = TableStore(spark, f"{base}/store")
+    t = read_tables(spark, root)
+    store.publish({"sales_orders": t.sales_orders})
+    offered.check_offered_lines(t, _export(spark, root)).write.parquet(f"{base}/offered")
+    lines = spark.read.parquet(f"{base}/offered")
+    part = store.write_part("sales_orders", lines.where("inserted").select(*t.sales_orders.columns), "export")
+    store.publish(appends={"sales_orders": [part]})
+    return lines.select("line_no", "row_id", "inserted", "broken_rules")
+
+
+def revert_account_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Undo one account's latest edits; lines and audit rows are published together."""
+    store = TableStore(spark, job_dir(spark, "revert_edits", fresh=True))
+    lines, log = read_table(spark, root, "sales_orders"), read_table(spark, root, "sales_audit_log")
+    store.publish({"sales_audit_log": log})
+    restored, edits = audit.undo_account_edits(lines, log, ACCOUNT)
+    rows = changes.assign_serial(changes.apply_defaults(edits, ["changed_at", "changed_by"]), log, "log_id",
+                                 [F.col("row_id").asc()])
+    part = store.write_part("sales_audit_log", rows.select(*changes.AUDIT_COLUMNS), "undone")
+    store.publish({"sales_orders": restored}, appends={"sales_audit_log": [part]})
+    return spark.read.parquet(part)
+
+
+def write_flat_export(spark: SparkSession, root: str) -> DataFrame:
+    """The star as monthly CSV files in the export's layout; returns their lines."""
+    lines = flat.flat_lines(read_tables(spark, root))
+    flat.write_flat_files(lines, f"{job_dir(spark, 'flat_export', fresh=True)}/files")
+    return lines

@@ -82,3 +82,25 @@ def audit_consistency_check(audit_log: DataFrame, lines: DataFrame) -> DataFrame
     missing = F.col("_here").isNull()
     return (j.where(missing | ~F.col("logged_sales").eqNullSafe(F.col("current_sales")))
             .select("row_id", "logged_sales", "current_sales", missing.alias("missing")))
+
+
+def undo_account_edits(lines: DataFrame, log: DataFrame, account: str) -> tuple[DataFrame, DataFrame]:
+    """Lines without the last edits of ``account``, and the lines' values before and after.
+
+    Only edits that nobody else has followed are undone: a line goes back to the values
+    before the account's unbroken run of log entries at the end. The second result
+    has the row id and the old and new sales and profit of each line whose sales change.
+    """
+    others = log.where(F.col("changed_by") != account).groupBy("row_id").agg(F.max("log_id").alias("_other"))
+    run = (log.where(F.col("changed_by") == account).join(others, "row_id", "left")
+           .where(F.col("_other").isNull() | (F.col("log_id") > F.col("_other")))
+           .groupBy("row_id").agg(F.min_by(F.struct("old_sales", "old_profit"), "log_id").alias("_first")))
+    both = lines.join(run, "row_id", "left")
+    undone = F.col("_first").isNotNull()
+    restored = both.select(*[
+        F.when(undone, F.col(f"_first.old_{c}")).otherwise(F.col(c)).alias(c) if c in ("sales", "profit") else F.col(c)
+        for c in lines.columns])
+    edits = (both.where(undone & ~F.col("sales").eqNullSafe(F.col("_first.old_sales")))
+             .select("row_id", F.col("sales").alias("old_sales"), F.col("_first.old_sales").alias("new_sales"),
+                     F.col("profit").alias("old_profit"), F.col("_first.old_profit").alias("new_profit")))
+    return restored, edits

@@ -11,14 +11,15 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.functions import ordering
-from ordercraft.operators.quality import export_violations, valid_lines, violating_lines
+from ordercraft.operators.quality import export_violations, rejected_lines, valid_lines, violating_lines
 from ordercraft.schema import (CUSTOMER_COLUMNS, DEFAULT_COUNTRY, LINE_COLUMNS, STAR_TABLES,
                                Tables)
-from ordercraft.sources.export import FILE_COLUMNS, blank_to_null, conform_export
+from ordercraft.session import work_root
+from ordercraft.sources.export import FILE_COLUMNS, blank_to_null, conform_export, read_export_csv
 from ordercraft.sources.store import TableStore
 
 CUSTOMER_ATTRS = ["customer_name", "segment", "city", "state", "postal_code"]
@@ -131,15 +132,33 @@ def load_with_quarantine(export: DataFrame, store: TableStore, quarantine_path:
     from the remaining lines; returns the published tables.
 
     The rejected lines are written (with rule and column) before the tables are
-    published, and a rejected line never contributes to any table.
+    published, and a rejected line never contributes to any table. The store's
+    ``meta`` reports the rows of each table and the number of rejected lines.
     """
-    violations = export_violations(export)
-    rejected = export.join(violations, "line_no", "inner")
-    rejected.write.mode("errorifexists").parquet(quarantine_path)
+    rejected_lines(export).write.mode("errorifexists").parquet(quarantine_path)
     t = star_from_export(valid_lines(export))
     store.publish({n: t.get(n) for n in STAR_TABLES},
                   meta={"quarantine": quarantine_path})
-    return Tables(**{n: store.read(n) for n in STAR_TABLES})
+    published = Tables(**{n: store.read(n) for n in STAR_TABLES})
+    refused = export.sparkSession.read.parquet(quarantine_path).select("line_no").distinct().count()
+    store.publish(meta={"row_counts": {n: published.get(n).count() for n in STAR_TABLES}, "rejected_lines": refused})
+    return published
+
+
+def load_csv(spark: SparkSession, path: str, store: TableStore, quarantine_path: str,
+             encoding: str = "ISO-8859-1") -> Tables:
+    """``load_with_quarantine`` from the export's CSV files; quoted cells may hold line breaks."""
+    export = read_export_csv(spark, path, encoding, line_breaks=True)
+    work_root(spark)
+    return load_with_quarantine(export.checkpoint(), store, quarantine_path)
+
+
+def described_lines(t: Tables) -> DataFrame:
+    """Order lines with the names of their customer, region and product, where known."""
+    return (t.sales_orders.join(t.customers, "customer_id", "left").join(t.regions, "region_id", "left")
+            .join(t.products, "product_id", "left")
+            .select("row_id", "order_id", "order_date", "customer_id", "product_id", "sales", "customer_name", "city",
+                    "region_name", "product_name"))
 
 
 def _file_inserts(valid: DataFrame, current: Tables, region_base: int) -> dict[str, DataFrame]:
@@ -222,10 +241,8 @@ def incremental_load(export: DataFrame, store: TableStore, quarantine_root: str,
             (df.withColumn("file_no", number).drop("source_file")
              .write.mode("errorifexists").partitionBy("file_no").parquet(path))
             parts[name] = path
-        violations = export_violations(pending)
-        rejected = pending.join(violations, "line_no", "inner")
         qpath = f"{quarantine_root}/{tag}"
-        rejected.write.mode("errorifexists").parquet(qpath)
+        rejected_lines(pending).write.mode("errorifexists").parquet(qpath)
         counts = _file_counts(pending, parts, spark, todo)
         written = {name: set(store._fs.list_names(path)) for name, path in parts.items()}
         for i, f in enumerate(todo):

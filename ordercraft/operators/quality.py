@@ -51,24 +51,41 @@ def _found() -> Column:
     return F.array_compact(F.array(*export_rule_checks()))
 
 
-def export_violations(export: DataFrame) -> DataFrame:
-    """Every (line, rule, column) the raw export breaks; clean lines give no row.
+def rejected_lines(export: DataFrame) -> DataFrame:
+    """Export lines that break a rule, as given, once for each rule and column; one pass without a join.
 
     Repeated keys are not violations: first line wins on load.
     """
-    return (typed_with_text(export).select("line_no", F.explode(_found()).alias("v"))
-            .select("line_no", "v.rule", "v.column_name", "v.value"))
+    return (typed_with_text(export)
+            .select("line_no", "source_file", *[F.col(RAW + c).alias(c) for c in FILE_COLUMNS], F.explode(_found()).alias("v"))
+            .select("line_no", "source_file", *FILE_COLUMNS, "v.rule", "v.column_name", "v.value"))
+
+
+def export_violations(export: DataFrame) -> DataFrame:
+    """Every (line, rule, column) the raw export breaks; clean lines give no row."""
+    return rejected_lines(export).select("line_no", "rule", "column_name", "value")
+
+
+def _lines_where(export: DataFrame, cond: Column) -> DataFrame:
+    """Export lines, as given, for which ``cond`` over the typed cells holds.
+
+    A plain filter would be moved before the typing, and every rule would then type its
+    cells anew; exploding an array of one or no element keeps each cell typed once.
+    """
+    return (typed_with_text(export)
+            .select("line_no", "source_file", *[F.col(RAW + c).alias(c) for c in FILE_COLUMNS],
+                    F.explode(F.when(cond, F.array(F.lit(True)))).alias("_holds"))
+            .drop("_holds"))
 
 
 def violating_lines(export: DataFrame) -> DataFrame:
     """``line_no`` of every export line with at least one violation."""
-    return typed_with_text(export).where(F.size(_found()) > 0).select("line_no")
+    return _lines_where(export, F.size(_found()) > 0).select("line_no")
 
 
 def valid_lines(export: DataFrame) -> DataFrame:
-    """Export lines without any violation (raw text); a narrow filter, no join."""
-    return (typed_with_text(export).where(F.size(_found()) == 0)
-            .select("line_no", "source_file", *[F.col(RAW + c).alias(c) for c in FILE_COLUMNS]))
+    """Export lines without any violation (raw text), in one pass without a join."""
+    return _lines_where(export, F.size(_found()) == 0)
 
 
 def orphan_lines(t: Tables) -> DataFrame:
@@ -237,3 +254,22 @@ def star_constraint_violations(t: Tables) -> DataFrame:
         found = check_table(t, SPECS[name])
         out = found if out is None else out.unionByName(found)
     return out
+
+
+def export_file_profile(export: DataFrame) -> DataFrame:
+    """Per export file and column, the share of cells that are empty, too long or cannot be typed."""
+    cells = typed_with_text(export)
+    counts = []
+    for c in FILE_COLUMNS:
+        counts += [F.count_if(blank_to_null(F.col(RAW + c)).isNull()).alias(f"{c}_empty"),
+                   F.count_if(F.array_contains("bad_columns", c)).alias(f"{c}_bad")]
+    per_file = cells.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), *counts)
+
+    def shares(c: str) -> Column:
+        bad, none = F.col(f"{c}_bad") / F.col("lines"), F.lit(0.0)
+        return F.struct(F.lit(c).alias("column_name"), (F.col(f"{c}_empty") / F.col("lines")).alias("empty_share"),
+                        (bad if c in TEXT_LIMITS else none).alias("overlong_share"),
+                        (bad if c in TYPED_COLUMNS else none).alias("unparseable_share"))
+
+    return (per_file.select("source_file", "lines", F.explode(F.array(*map(shares, FILE_COLUMNS))).alias("_s"))
+            .select("source_file", "_s.column_name", "lines", "_s.empty_share", "_s.overlong_share", "_s.unparseable_share"))

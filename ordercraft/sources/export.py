@@ -55,20 +55,22 @@ DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 MDY_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
-def read_export_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
+                    line_breaks: bool = False) -> DataFrame:
     """Read export CSV files (one per month, with a header) as text.
 
     Every cell is read as a string against the declared header; ``source_file``
     is the file's name (or the ``source_file=`` folder the file sits in, as
     ``write_export_csv`` lays files out) and ``line_no`` numbers the lines over
     all files in (file name, position in file) order. Quoted fields with
-    doubled quotes are read as one value.
+    doubled quotes are read as one value. With ``line_breaks`` they may span lines;
+    each file is then read by one task.
     """
     schema = T.StructType([T.StructField(CSV_HEADERS[c], T.StringType()) for c in FILE_COLUMNS])
     raw = (spark.read.schema(schema)
            .option("header", True).option("encoding", encoding)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-           .option("enforceSchema", False)
+           .option("enforceSchema", False).option("multiLine", line_breaks).option("lineSep", "\n")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     name = (F.coalesce(F.col("source_file"), F.col("_metadata.file_name"))
