@@ -70,7 +70,7 @@ def read_export_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
     raw = (spark.read.schema(schema)
            .option("header", True).option("encoding", encoding)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-           .option("enforceSchema", False).option("multiLine", line_breaks).option("lineSep", "\n")
+           .option("enforceSchema", False).option("multiLine", line_breaks)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     name = (F.coalesce(F.col("source_file"), F.col("_metadata.file_name"))
