@@ -25,3 +25,14 @@ def test_threshold_is_exact(spark):
     out = remove_boilerplate(docs, min_sites=300).where("removed_lines > 0").collect()
     assert sorted(r["doc_id"] for r in out) == list(range(600))
     assert remove_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_copies_do_not_hide_boilerplate(spark):
+    notice = ["All rights reserved", "Terms of use", "Contact us"]
+    rows = [(i, "\n".join([f"own {i}", "", *notice, "", f"more {i}"]), f"site{i % 12}", "") for i in range(40)]
+    rows += [(100 + i, rows[0][1], f"site{i % 12}", "") for i in range(300)]
+    rows += [(500 + i, "copied a\n\ncopied b\ncopied c", f"site{i % 12}", "") for i in range(300)]
+    out = remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
+    texts = {r["doc_id"]: r["text"] for r in out}
+    assert all(texts[i] == f"own {i}\n\n\nmore {i}" for i in range(40))
+    assert sum(r["removed_lines"] for r in out) == 3 * 340
