@@ -1,25 +1,28 @@
 """Kneser-Ney character language models, counted by Spark and kept in sorted hash arrays.
 
 One model holds a distribution for each group of documents (a language, say). Spark
-counts the n-grams of all texts and works out discounts and context totals; what
-reaches the driver are the n-grams that make up at least one part in
-``ENTRIES / groups`` of their order, so the arrays have ``ENTRIES`` rows per order
-at most, whatever the size of the corpus. Mass of n-grams below that share goes
-to the lower orders, which keeps every distribution complete.
+counts the n-grams of all texts and works out discounts and context totals. The
+n-grams are dealt to parts of about ``PART`` by the two characters before the last one,
+so a part has all that scoring a character after such a pair needs. The number of parts
+grows with the n-grams; the driver builds and a task loads one part at a time.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.session import work_root
 
-ENTRIES = 400_000
+PART = 1 << 20           # n-grams of order 3 or more in a part
+FEW_COPIED = 500_000     # so many texts with copies are sent to all tasks
 COUNT_BLOCK = 1 << 20    # characters whose n-grams are counted at once
 SCORE_BLOCK = 1 << 17    # characters that are scored at once
 PAD = "\x02"             # stands for what precedes a text
@@ -108,24 +111,31 @@ def distinct_ngrams(codes: np.ndarray, ends: np.ndarray, order: int) -> tuple[li
 
 
 def count_ngrams(docs: DataFrame, group: Column, text: Column, order: int, clean) -> DataFrame:
-    """``(grp, gram, n)``: how often each n-gram of ``order`` occurs in the texts of a group.
+    """``(grp, gram, n)``: how often each n-gram of ``order`` occurs in the distinct texts of a group.
 
-    ``clean`` turns a text into the characters to count.
+    ``clean`` turns a text into the characters to count. Each of c copies of a text adds a
+    c-th of its counts, so texts need no shuffle unless very many have copies.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = np.array(batch["grp"].to_pylist(), object)
-            for name in dict.fromkeys(groups):
-                own = np.flatnonzero(groups == name)
-                texts = (clean(batch["text"][int(i)].as_py()) for i in own)
+            rows = defaultdict(list)
+            for i, key in enumerate(zip(batch["grp"].to_pylist(), batch["copies"].to_pylist())):
+                rows[key].append(i)
+            for (name, copies), own in rows.items():
+                texts = (clean(batch["text"][i].as_py()) for i in own)
                 for codes, places, _ in blocks(texts, order, COUNT_BLOCK):
                     grams, n = distinct_ngrams(codes, np.flatnonzero(_inside(places, len(codes))), order)
                     yield pa.record_batch({"grp": pa.array([name] * len(n), pa.string()),
-                                           "gram": pa.array(grams, pa.string()), "n": pa.array(n, pa.int64())})
+                                           "gram": pa.array(grams, pa.string()), "n": pa.array(n / copies)})
 
-    rows = docs.select(group.alias("grp"), text.alias("text")).where("grp is not null and text is not null")
-    return (rows.mapInArrow(count, "grp string, gram string, n bigint")
-            .groupBy("grp", "gram").agg(F.sum("n").alias("n")))
+    rows = (docs.select(group.alias("grp"), text.alias("text")).where("grp is not null and text is not null")
+            .withColumn("key", F.xxhash64("grp", "text")))
+    copied = rows.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    if copied.count() <= FEW_COPIED:
+        copied = F.broadcast(copied)
+    return (rows.join(copied, "key", "left").select("grp", "text", F.coalesce("copies", F.lit(1)).alias("copies"))
+            .mapInArrow(count, "grp string, gram string, n double")
+            .groupBy("grp", "gram").agg(F.round(F.sum("n")).cast("bigint").alias("n")))
 
 
 def _discount(modified: bool) -> Column:
@@ -159,15 +169,20 @@ class SortedHashes:
         return hit, at[hit]
 
 
-class Model:
-    """Sorted hash arrays with the log probability of each n-gram and the weight of each context."""
+class Part:
+    """Sorted hash arrays with the log probability of each n-gram and the weight of each context.
+
+    Of the characters of a text it scores those that follow a pair from ``first`` up to ``end``,
+    in the order of ``_pairs``; without bounds it scores all.
+    """
 
-    def __init__(self, groups: Sequence[str], order: int, rows: dict[int, tuple]):
-        self.groups, self.order = list(groups), order
+    def __init__(self, groups: Sequence[str], order: int, rows: dict[int, tuple],
+                 first: int | None = None, end: int | None = None):
+        self.groups, self.order, self.first, self.end = list(groups), order, first, end
         self.grams, self.logs, self.contexts, self.weights = [None], [None], [None], [None]
         for k in range(1, order + 1):
-            grams, group, seen = rows.get(k, ([], [], []))
-            codes = _codes("".join(grams)).reshape(-1, k)
+            text, group, seen = rows.get(k, ("", [], []))
+            codes = _codes(text).reshape(-1, k)
             whole, context, lower = (np.zeros(len(codes), np.uint64) for _ in range(3))
             for i in range(k):
                 context = whole
@@ -222,13 +237,27 @@ class Model:
         out[todo] += np.float32(np.log(UNIFORM))
         return out
 
+    def _own(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray | slice:
+        """Which of the characters at ``ends`` this part scores."""
+        if self.first is None and self.end is None:
+            return slice(None)
+        pairs = _pairs(codes[ends - 2], codes[ends - 1])
+        own = np.ones(len(ends), bool)
+        if self.first is not None:
+            own &= pairs >= self.first
+        if self.end is not None:
+            own &= pairs < self.end
+        return np.flatnonzero(own)
+
     def score(self, texts: Iterable[str], size: int) -> tuple[np.ndarray, np.ndarray]:
         """Log likelihood of each of ``size`` texts by group, and the texts' lengths."""
         total, length = np.zeros((size, len(self.groups))), np.zeros(size, np.int64)
         for codes, places, owners in blocks(texts, self.order, SCORE_BLOCK):
             hashes = _hashes(codes, self.order)
             ends = np.flatnonzero(_inside(places, len(codes)))
-            logs = self._logs([h[ends] for h in hashes], [h[ends - 1] for h in hashes[:-1]])
+            own = self._own(codes, ends)
+            logs = np.zeros((len(ends), len(self.groups)), np.float32)
+            logs[own] = self._logs([h[ends[own]] for h in hashes], [h[ends[own] - 1] for h in hashes[:-1]])
             sizes = places[:, 1] - places[:, 0]
             sums = np.add.reduceat(logs, np.cumsum(sizes) - sizes, axis=0, dtype=np.float64)
             np.add.at(total, owners, sums)
@@ -236,8 +265,49 @@ class Model:
         return total, length
 
 
+class Model:
+    """The parts of a model as broadcast variables; it can be sent to tasks."""
+
+    def __init__(self, groups: Sequence[str], parts: Sequence[Broadcast]):
+        self.groups, self.parts = list(groups), list(parts)
+
+    def score(self, texts: Iterable[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log likelihood of each of ``size`` texts by group, and the texts' lengths."""
+        if len(self.parts) == 1:
+            return self.parts[0].value.score(texts, size)
+        texts, total = list(texts), np.zeros((size, len(self.groups)))
+        for part in self.parts:
+            own, length = part.value.score(texts, size)
+            total += own
+            if hasattr(part, "_path"):  # it can be read again, so only one part is held
+                vars(part).pop("_value", None)
+        return total, length
+
+
+def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Pairs of code points as numbers that sort like the strings."""
+    return a.astype(np.int64) << 21 | b.astype(np.int64)
+
+
+def _by_order(found: pa.Table, groups: Sequence[str]) -> dict[int, tuple]:
+    """For each order: its n-grams in one string, the places of their groups, and their shares of their contexts."""
+    rows = {}
+    for k in pc.unique(found["k"]).to_pylist():
+        own = found.filter(pc.equal(found["k"], k))
+        text = "".join("".join(batch["gram"].to_pylist()) for batch in own.to_batches(max_chunksize=1 << 16))
+        rows[k] = text, pc.index_in(own["grp"], pa.array(groups, pa.string())).to_numpy(), own["seen"].to_numpy()
+    return rows
+
+
+def _cuts(grams: DataFrame) -> list[str]:
+    """The pairs at which a new part begins, for n-grams with their ``pair``."""
+    sizes = grams.groupBy("pair").count().toArrow().sort_by("pair")  # as many rows as there are bigrams at most
+    part = (np.cumsum(sizes["count"].to_numpy()) - 1) // PART
+    return sizes["pair"].take(pa.array(np.flatnonzero(np.diff(part)) + 1)).to_pylist()
+
+
 def train(docs: DataFrame, group: Column, text: Column, order: int, clean, modified: bool) -> Model:
-    """A model of the texts of each ``group``; null groups and texts are left out.
+    """A model of the texts of each ``group``; null groups and texts are left out, copies count once.
 
     ``modified`` uses three discounts (for n-grams seen once, twice and more often)
     instead of one. Lower orders count the distinct characters before an n-gram.
@@ -252,20 +322,21 @@ def train(docs: DataFrame, group: Column, text: Column, order: int, clean, modif
         level = level.select(F.lit(k).alias("k"), "grp", "gram", F.expr(f"left(gram, {k - 1})").alias("context"), "n")
         table = level if table is None else table.unionByName(level)
     table = table.checkpoint()
-    sizes = table.groupBy("k", "grp").agg(
-        F.sum("n").alias("all"), *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)])
+    sizes = table.groupBy("k", "grp").agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)])
     groups = sorted(r["grp"] for r in sizes.select("grp").distinct().collect())
     totals = table.groupBy("k", "grp", "context").agg(F.sum("n").alias("total"))
-    least = F.col("all") / (ENTRIES // max(1, len(groups)))
-    kept = (table.join(sizes, ["k", "grp"]).where(F.col("n") >= least)
-            .join(totals, ["k", "grp", "context"])
-            .select("k", "grp", "gram", ((F.col("n") - _discount(modified)) / F.col("total")).alias("seen")))
-    found = kept.toArrow()
-    orders, names = found["k"].to_numpy(), np.array(found["grp"].to_pylist(), object)
-    index = np.searchsorted(np.array(groups, object), names) if len(names) else np.array([], np.int64)
-    rows = {}
-    for k in range(1, order + 1):
-        own = np.flatnonzero(orders == k)
-        part = found.take(pa.array(own))
-        rows[k] = part["gram"].to_pylist(), index[own], part["seen"].to_numpy()
-    return Model(groups, order, rows)
+    seen = (table.join(sizes, ["k", "grp"]).join(totals, ["k", "grp", "context"])
+            .select("k", "grp", "gram", ((F.col("n") - _discount(modified)) / F.col("total")).alias("seen"),
+                    F.expr("if(k > 2, substring(gram, k - 2, 2), null)").alias("pair")).checkpoint())
+    short, long = seen.where("pair is null"), seen.where("pair is not null")
+    shared, cuts, parts = _by_order(short.toArrow(), groups), _cuts(long), []
+    for first, end in zip([None, *cuts], [*cuts, None]):
+        own = long
+        if first is not None:
+            own = own.where(F.col("pair") >= first)
+        if end is not None:
+            own = own.where(F.col("pair") < end)
+        bounds = [pair and int(_pairs(*_codes(pair))) for pair in (first, end)]
+        part = Part(groups, order, shared | _by_order(own.toArrow(), groups), *bounds)
+        parts.append(docs.sparkSession.sparkContext.broadcast(part))
+    return Model(groups, parts)

@@ -36,14 +36,12 @@ def identify(docs: DataFrame, training: Column, lang: str = "lang", text: str =
     """
     work_root(docs.sparkSession)
     model = kneser_ney.train(docs.where(training), F.col(lang), F.col(text), ORDER, letters, modified=False)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = shared.value
-        names = np.array([*own.groups, UNKNOWN], object)
+        names = np.array([*model.groups, UNKNOWN], object)
         for batch in batches:
-            total, length = own.score((letters(x.as_py() or "") for x in batch), len(batch))
-            known = (length > 0) & bool(own.groups)
+            total, length = model.score((letters(x.as_py() or "") for x in batch), len(batch))
+            known = (length > 0) & bool(model.groups)
             best, score, entropy = np.full(len(batch), -1), np.zeros(len(batch)), np.full(len(batch), np.nan)
             if known.any():
                 mean = total[known] / length[known, None]

@@ -59,15 +59,13 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str
     work_root(docs.sparkSession)
     group = F.coalesce(F.col(lang), F.lit(NO_LANGUAGE))
     model = kneser_ney.train(docs, group, F.col(text), ORDER, single_spaced, modified=True)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        own = shared.value
-        column = {name: i for i, name in enumerate(own.groups)}
+        column = {name: i for i, name in enumerate(model.groups)}
         for texts, groups in batches:
             counts = np.array([text_counts(x.as_py() or "") for x in texts], np.int64).reshape(-1, 5)
-            total, length = own.score((single_spaced(x.as_py() or "") for x in texts), len(texts))
+            total, length = model.score((single_spaced(x.as_py() or "") for x in texts), len(texts))
             at = np.array([column.get(g.as_py(), 0) for g in groups], int)
             logs = -total[np.arange(len(at)), at] / np.maximum(length, 1)
             yield pa.StructArray.from_arrays(

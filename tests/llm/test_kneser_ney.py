@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,20 @@ def test_log_likelihoods(spark, monkeypatch):
             assert total[row, column] == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.parametrize("part", [3, 1 << 20])
+def test_rare_ngrams_stay_in_a_large_corpus(spark, monkeypatch, part):
+    monkeypatch.setattr(kneser_ney, "PART", part)
+    texts = ["ab" * (20_000 + i) for i in range(30)] + ["a rare word"]
+    docs = spark.createDataFrame([*(("a", t) for t in texts + texts[-3:] * 3), ("b", "bad")], "lang string, text string")
+    model = kneser_ney.train(docs, F.col("lang"), F.col("text"), 4, str, modified=False)
+    assert (len(model.parts) > 1) == (part == 3)
+    p, padded = plain(texts, 4), kneser_ney.PAD * 3 + texts[-1]
+    expected = sum(math.log(p(padded[i - 3:i + 1])) for i in range(3, len(padded)))
+    score = F.arrow_udf(lambda t: pa.array(model.score(t.to_pylist(), len(t))[0][:, 0]), "double")
+    found = docs.where(F.col("text") == texts[-1]).select(score("text")).first()[0]
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
 def test_modified_model_is_complete(spark):
     docs = spark.createDataFrame(TEXTS, "doc_id long, lang string, text string")
     model = kneser_ney.train(docs, F.col("lang"), F.col("text"), 3, str, modified=True)
@@ -81,9 +96,11 @@ def test_text_counts():
     assert quality.text_counts("a a a a") == (4, 4, 0, 0, 4)
 
 
+def prose(i):
+    return " ".join(f"w{(i * 31 + j * j * 7) % 97}" for j in range(60 + i % 5))
+
+
 def test_quality_verdicts(spark):
-    def prose(i):
-        return " ".join(f"w{(i * 31 + j * j * 7) % 97}" for j in range(60 + i % 5))
     rows = [(i, prose(i), "en", "clash") for i in range(60)]
     rows += [(100, "too short", "en", ""), (101, "same words again " * 40, "en", ""), (102, None, "en", ""),
              (103, " ".join(chr(0x4E00 + 7 * i) for i in range(300)), "en", ""), (None, prose(3), "en", ""), rows[0]]
