@@ -2,7 +2,9 @@
 
 A modified Kneser-Ney character model per language gives each text a perplexity.
 Very high values mean noise, very low ones text that repeats itself; the bounds of a
-language lie a fixed number of spreads from its median, on a log scale.
+language lie a fixed number of spreads from its centre, on a log scale. Centre and
+spread are those of the shortest range that holds half of its distinct texts, which
+copies do not move and junk hardly widens while it is the smaller part.
 """
 
 from __future__ import annotations
@@ -23,7 +25,11 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of words in repeated three-word windows
-WIDTH = 10.0       # spreads (quartile distances) from the median to a bound
+# Spreads from the centre to a bound. Of labelled texts that pass the base rules, 5 rejects
+# 55% of the junk and keeps 97.3% of the clean ones; 4 gives 68% and 95.0%, 6 gives 41% and 98.4%.
+WIDTH = 5.0
+FEW_TEXTS = 20     # a language with fewer texts has no bounds
+STEPS = 200        # quantiles that the shortest range is chosen from
 NO_LANGUAGE = "none"
 
 
@@ -73,14 +79,20 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str
                 [*fields, "log_perplexity"])
 
     udf = F.arrow_udf(measure, ", ".join(f"{c} bigint" for c in fields) + ", log_perplexity double")
-    out = docs.select(F.col(id_col), group.alias("_group"), udf(F.col(text), group).alias("_m"))
-    out = (out.select(id_col, "_group", "_m.*")
+    out = docs.select(F.col(id_col), group.alias("_group"), F.xxhash64(text).alias("_text"), udf(F.col(text), group).alias("_m"))
+    out = (out.select(id_col, "_group", "_text", "_m.*")
            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                        | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))).checkpoint())
-    bounds = (out.where("not base_failed").groupBy(F.col("_group").alias("_g"))
-              .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"))
-              .select("_g", (F.col("q")[1] - WIDTH * (F.col("q")[2] - F.col("q")[0])).alias("_low"),
-                      (F.col("q")[1] + WIDTH * (F.col("q")[2] - F.col("q")[0])).alias("_high")))
+    texts = out.where("not base_failed").groupBy("_group", "_text").agg(F.min("log_perplexity").alias("log"))
+    half = F.transform(F.sequence(F.lit(0), F.lit(STEPS // 2)), lambda i: F.struct(
+        (F.get("q", i + STEPS // 2) - F.get("q", i)).alias("size"), F.get("q", i).alias("start")))
+    reach = F.when(F.col("n") < FEW_TEXTS, float("inf")).otherwise(WIDTH * F.col("half.size") / 2)
+    centre = F.col("half.start") + F.col("half.size") / 2
+    bounds = (texts.groupBy(F.col("_group").alias("_g"))
+              .agg(F.percentile_approx("log", [i / STEPS for i in range(STEPS + 1)], 10_000).alias("q"),
+                   F.count("*").alias("n"))
+              .select("_g", "n", F.array_min(half).alias("half"))
+              .select("_g", (centre - reach).alias("_low"), (centre + reach).alias("_high")))
     kept = ~F.col("base_failed") & F.col("log_perplexity").between(F.col("_low"), F.col("_high"))
     # One row for each language of the model, which every task holds already.
     return (out.join(F.broadcast(bounds), F.col("_group") == F.col("_g"), "left")

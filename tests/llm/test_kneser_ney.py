@@ -112,6 +112,17 @@ def test_quality_verdicts(spark):
     assert quality.keep_good(docs).count() == 62 and quality.judge(docs.limit(0)).count() == 0
 
 
+def test_junk_does_not_widen_the_bounds(spark):
+    random = np.random.default_rng(5)
+    # Made-up noise: over a third of the texts, some of them copied many times.
+    noise = [" ".join("".join(map(chr, random.integers(33, 33 + 20 + 3 * i, 5))) for _ in range(80)) for i in range(25)]
+    rows = [(i, prose(i), "en") for i in range(60)] + [(100 + i, noise[i % 25], "en") for i in range(45)]
+    out = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r["base_failed"] for r in out)
+    assert sum(r["kept"] for r in out if r["doc_id"] < 100) >= 57
+    assert not any(r["kept"] for r in out if r["doc_id"] >= 100)
+
+
 @pytest.mark.parametrize("alphabet", [3, 200, 20_000])
 def test_distinct_ngrams_in_alphabets_of_any_size(alphabet):
     codes = np.random.default_rng(1).integers(0x10000, 0x10000 + alphabet, 30_000).astype(np.uint32)
