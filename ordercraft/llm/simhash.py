@@ -203,8 +203,10 @@ def keep_one(docs: DataFrame, words: int = 4, budget: int = 4) -> DataFrame:
     Rows that repeat the id of the document kept are reduced to one; a group without
     any id keeps one row.
     """
-    groups = near_duplicates(docs, words, budget)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    # Rows without an id are told apart by their texts.
+    unnamed = F.col("doc_id").isNull()
+    keyed = docs.withColumn("_key", F.struct(unnamed.alias("unnamed"), F.col("doc_id").alias("id"),
+                                             F.when(unnamed, F.xxhash64("text")).alias("text")))
+    groups = near_duplicates(keyed, words, budget, id_col="_key")
+    kept = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -96,3 +96,10 @@ def test_documents(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0
+
+
+def test_groups_without_ids_keep_one_row_each(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("red", "green", "blue")]
+    rows = [(None, t) for t in texts * 2] + [(5, texts[0])]
+    out = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in out) == sorted([(5, texts[0]), (0, texts[1]), (0, texts[2])])
