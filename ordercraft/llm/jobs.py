@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm import language, lines, mixing, passages, quality, sharding, simhash, tokenize
+from ordercraft.llm import (filter_audit, language, lines, mixing, packing, passages, quality, sharding, simhash,
+                            tokenize, whitening)
 from ordercraft.sources.tables import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
+RANKS = "byte_bpe_50k.tiktoken"
 # Target weights of the corpus mix; names that are not listed weigh 1.
 MIX = {"domain": {"notes": 1.0, "articles": 4.0, "books": 2.0},
        "lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
@@ -76,3 +78,34 @@ def identified_languages(spark: SparkSession, root: str) -> DataFrame:
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts, perplexity and verdict of each document."""
     return quality.judge(read_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS), size=1024, end=0)
+    return pieces.select("doc_id", "start", "length", packing.checksum("ids", "length").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def word_filters(text: Column) -> dict[str, Column]:
+    """Conditions under which a document is short, repetitive, in capitals or full of symbols."""
+    text = F.coalesce(text, F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.char_length(F.regexp_replace(text, "[^A-Z]+", ""))
+    return {"A": F.size(words) < 100,
+            "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+            "C": 100 * capitals > 10 * F.char_length(text),
+            "D": text.rlike(r"[#$%&*|]")}
+
+
+def audited_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What four text filters and the removal of repeated texts cost and catch, in every order."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return filter_audit.audit_filters(docs, labels, word_filters(F.col("text")), repeats="E")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 strongest components of each embedding, scaled to unit variance."""
+    out = whitening.whiten(read_table(spark, root, "embeddings"), components=32, scale=64)
+    return out.withColumn("deviation", F.expr("try_cast(deviation as long)"))
