@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ordercraft.operators import audit, changes, customers, flat, layout, load, offered, quality
-from ordercraft.plans import analytics, approx, mining, models, publish, reports, trends
+from ordercraft.operators import (audit, changes, checked, customers, flat, layout, load, offered, quality, refresh,
+                                  repair)
+from ordercraft.plans import analytics, approx, mining, models, publish, reports, restatements, trends
+from ordercraft.schema import STAR_TABLES
 from ordercraft.session import job_dir
 from ordercraft.sources import export as export_source
 from ordercraft.sources.store import TableStore
@@ -274,14 +276,11 @@ def _changes(spark: SparkSession, root: str):
 
 
 def apply_line_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the feed and publish the snapshot, its audit rows and the
-    rejected changes together as one version."""
-    lines, feed, log = _changes(spark, root)
-    new_lines, audit_rows, rejected = changes.apply_line_changes(lines, feed, log)
+    """Replay the feed in a store of the given lines; the changed lines, their audit
+    rows and the rejected changes are published together as one version."""
     store = TableStore(spark, job_dir(spark, "line_changes", fresh=True))
-    store.publish({"sales_orders": new_lines, "sales_audit_log": log.unionByName(audit_rows),
-                   "rejected_changes": rejected,
-                   "applied_changes": changes.dedupe_change_deliveries(feed).select("change_seq")})
+    refresh.start_store(store, read_tables(spark, root, ("sales_orders", "sales_audit_log")))
+    refresh.merge_line_changes(store, read_table(spark, root, "line_changes"))
     return store.read("sales_orders")
 
 
@@ -500,3 +499,54 @@ def write_flat_export(spark: SparkSession, root: str) -> DataFrame:
     lines = flat.flat_lines(read_tables(spark, root))
     flat.write_flat_files(lines, f"{job_dir(spark, 'flat_export', fresh=True)}/files")
     return lines
+
+ALL_TABLES = (*STAR_TABLES, "sales_audit_log")
+
+
+def refresh_sales_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Bring the store in folder ``store`` (by default a new one) up to date; its KPI snapshot."""
+    base = store or f"{job_dir(spark, 'sales_store', fresh=True)}/store"
+    return refresh.refresh_store(TableStore(spark, base), read_tables(spark, root, ALL_TABLES), read_table(spark, root, "order_export"),
+                                 read_table(spark, root, "customer_updates"), read_table(spark, root, "line_changes"),
+                                 f"{base}-quarantine")
+
+
+def apply_checked_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds applied under all rules; customers, lines, audit rows and refused changes are published together."""
+    store = TableStore(spark, job_dir(spark, "checked_changes", fresh=True))
+    t = read_tables(spark, root, ALL_TABLES)
+    store.publish({name: t.get(name) for name in ("customers", "sales_orders", "sales_audit_log")})
+    done = checked.apply_checked_changes(t, read_table(spark, root, "customer_updates"), read_table(spark, root, "line_changes"))
+    audit_rows = store.write_part("sales_audit_log", changes.number_audit_rows(done.audit, t.sales_audit_log), "feed")
+    store.publish({"change_verdicts": done.verdicts}, {"sales_audit_log": [audit_rows]},
+                  changes={"customers": (["customer_id"], done.customers), "sales_orders": (["row_id"], done.lines)})
+    return store.read("change_verdicts")
+
+
+def erase_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the customers without a region from the tables, feeds and export, and from the store's files."""
+    store = TableStore(spark, job_dir(spark, "erased", fresh=True))
+    store.publish({name: read_table(spark, root, name) for name in repair.CUSTOMER_DATA})
+    held = {name: store.read(name) for name in repair.CUSTOMER_DATA}
+    erased, log = repair.erase_customers(held, held["customers"].where(F.col("region_id").isNull()))
+    store.publish({**erased, "erased_rows": log})
+    store.remove_outdated()
+    return store.read("erased_rows")
+
+
+def fill_gaps_from_export(spark: SparkSession, root: str) -> DataFrame:
+    """Fill NULL cells of the star from the export; filled sales are logged. One row for each filled cell."""
+    store = TableStore(spark, job_dir(spark, "filled", fresh=True))
+    t = read_tables(spark, root, ALL_TABLES)
+    store.publish({name: t.get(name) for name in [*repair.FILLED, "sales_audit_log"]})
+    filled = repair.fill_gaps(t, _export(spark, root))
+    log = filled["sales_orders"][1].unionByName(filled["customers"][1]).unionByName(filled["products"][1])
+    edits = changes.audit_snapshot_changes(t.sales_orders, filled["sales_orders"][0], t.sales_audit_log)
+    store.publish({"filled_cells": log}, {"sales_audit_log": [store.write_part("sales_audit_log", edits, "filled")]},
+                  changes={name: ([key], filled[name][0]) for name, (key, _) in repair.FILLED.items()})
+    return store.read("filled_cells")
+
+
+def kpi_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return restatements.kpi_restatements(read_tables(spark, root), read_table(spark, root, "customer_updates"),
+                                         read_table(spark, root, "line_changes"))

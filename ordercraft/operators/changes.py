@@ -37,6 +37,7 @@ def dedupe_change_deliveries(changes: DataFrame) -> DataFrame:
 @dataclass
 class Replay:
     lines: DataFrame        # the resulting line table
+    changed: DataFrame      # the lines that changes were applied to; ``_deleted`` marks those that are gone
     events: DataFrame       # every deduplicated change with its acceptance
     audit: DataFrame        # sales edits, without log_id
 
@@ -58,12 +59,16 @@ def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHU
 
     insert adds an absent row_id (else rejected); update sets exactly its
     ``set_columns`` on a present row_id (else rejected); delete removes a present
-    row_id (else rejected). Repeated deliveries count once.
+    row_id (else rejected). Repeated deliveries count once. A change whose column
+    ``refused`` is true has no effect; ``existed`` in the events says for every change
+    whether its line was present at that moment.
 
     Ordering work runs per (row_id, range of ``chunk`` change_seq values); a
     one-row-per-chunk summary carries the state between a line's chunks.
     """
     feed = dedupe_change_deliveries(changes)
+    if "refused" not in feed.columns:
+        feed = feed.withColumn("refused", F.lit(False))
     touched = feed.select("row_id").distinct()
     untouched = lines.join(touched, "row_id", "left_anti")
     base = (lines.join(touched, "row_id", "left_semi")
@@ -71,7 +76,7 @@ def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHU
                     F.array(*[F.lit(c) for c in LINE_VALUE_COLUMNS]).alias("set_columns"),
                     *LINE_VALUE_COLUMNS,
                     F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-                    F.lit(None).cast("string").alias("changed_by")))
+                    F.lit(None).cast("string").alias("changed_by"), F.lit(False).alias("refused")))
     events = (base.unionByName(feed.select(*base.columns))
               .withColumn("_chunk", F.floor(F.col("change_seq") / F.lit(chunk)).cast("bigint")))
     local = Window.partitionBy("row_id", "_chunk").orderBy("change_seq")
@@ -82,7 +87,8 @@ def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHU
     # Pass 1: is the line present just before each change? The last insert or
     # delete before it decides: first within its chunk, else carried over from
     # the latest earlier chunk that has one.
-    presence = F.when(F.col("op") == "delete", F.lit(False)).when(F.col("op") != "update", F.lit(True))
+    presence = F.when(~F.col("refused"), F.when(F.col("op") == "delete", F.lit(False))
+                      .when(F.col("op") != "update", F.lit(True)))
     events = events.withColumn("_presence", presence)
     marks = (events.groupBy("row_id", "_chunk")
              .agg(F.max_by("_presence", F.when(F.col("_presence").isNotNull(), F.col("change_seq")))
@@ -93,11 +99,11 @@ def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHU
     events = events.join(marks, ["row_id", "_chunk"])
     exists_before = F.coalesce(F.last("_presence", ignorenulls=True).over(before),
                                F.col("_carry_presence"), F.lit(False))
-    events = events.withColumn("_exists_before", exists_before)
-    accepted = (F.when(F.col("op") == "insert", ~F.col("_exists_before"))
+    events = events.withColumn("existed", exists_before)
+    accepted = (F.when(F.col("op") == "insert", ~F.col("existed"))
                 .when(F.col("op") == "base", F.lit(True))
-                .otherwise(F.col("_exists_before")))
-    events = events.withColumn("accepted", accepted)
+                .otherwise(F.col("existed")))
+    events = events.withColumn("accepted", accepted & ~F.col("refused"))
 
     # Pass 2: sales and profit just before each change, the last accepted
     # assignment of the column, carried over chunks the same way.
@@ -115,12 +121,16 @@ def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHU
     # The new lines, the audit rows and the rejected changes all derive from
     # these events: write them once instead of replaying once per output.
     events = ordering.materialize(events.drop("_presence", "_carry_presence", "_carry_sales",
-                                              "_carry_profit", "_exists_before"))
+                                              "_carry_profit"))
     final = events.groupBy("row_id").agg(
-        F.max_by("op", F.when(F.col("op") != "update", F.col("change_seq"))).alias("_last_op"),
+        F.max_by("op", F.when((F.col("op") != "update") & ~F.col("refused"), F.col("change_seq")))
+        .alias("_last_op"),
         *[F.max_by(c, F.when(_assigns(c), F.col("change_seq"))).alias(c) for c in LINE_VALUE_COLUMNS])
     replayed = final.where(F.col("_last_op").isin("base", "insert")).select(*LINE_COLUMNS)
     result = untouched.select(*LINE_COLUMNS).unionByName(replayed)
+    applied = events.where((F.col("op") != "base") & F.col("accepted")).select("row_id").distinct()
+    changed = (final.join(applied, "row_id", "left_semi")
+               .select(*LINE_COLUMNS, (F.col("_last_op") == "delete").alias("_deleted")))
 
     sets_sales = F.array_contains(F.col("set_columns"), "sales")
     sets_profit = F.array_contains(F.col("set_columns"), "profit")
@@ -132,7 +142,7 @@ def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHU
                      .alias("new_profit"),
                      "changed_at", "changed_by"))
     feed_events = events.where(F.col("op") != "base").drop("_prev_sales", "_prev_profit", "_chunk")
-    return Replay(result, feed_events, audit)
+    return Replay(result, changed, feed_events, audit)
 
 
 def rejected_changes(replay: Replay) -> DataFrame:

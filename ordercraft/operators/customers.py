@@ -15,11 +15,13 @@ from ordercraft.schema import CUSTOMER_COLUMNS
 from ordercraft.session import work_root
 
 
-def _winning_updates(updates: DataFrame) -> DataFrame:
-    """Per customer_id, the update with the latest updated_at (ties: larger update_id)."""
-    win = F.max_by(F.struct(*CUSTOMER_COLUMNS), F.struct("updated_at", "update_id"))
+def winning_updates(updates: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Per customer_id, the update with the latest updated_at (ties: larger update_id);
+    ``also`` names columns to keep beside those of a customer."""
+    columns = [*CUSTOMER_COLUMNS, *also]
+    win = F.max_by(F.struct(*columns), F.struct("updated_at", "update_id"))
     return (updates.groupBy("customer_id").agg(win.alias("_w"))
-            .select(*[F.col(f"_w.{c}").alias(c) for c in CUSTOMER_COLUMNS]))
+            .select(*[F.col(f"_w.{c}").alias(c) for c in columns]))
 
 
 def upsert_customers(customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def upsert_customers(customers: DataFrame, updates: DataFrame) -> DataFrame:
     The winner is one partial aggregation per id; applying the same feed twice
     gives the same table.
     """
-    winners = _winning_updates(updates)
+    winners = winning_updates(updates)
     kept = customers.join(winners.select("customer_id"), "customer_id", "left_anti")
     return kept.select(*CUSTOMER_COLUMNS).unionByName(winners)
 

@@ -204,7 +204,8 @@ FILE_COUNT_SCHEMA = ("source_file string, lines_read bigint, lines_rejected bigi
 
 
 def incremental_load(export: DataFrame, store: TableStore, quarantine_root: str,
-                     files: list[str] | None = None, batch: str | None = None) -> DataFrame:
+                     files: list[str] | None = None, batch: str | None = None,
+                     gone_lines: DataFrame | None = None) -> DataFrame:
     """Load the export's files in ascending name into the store's star tables.
 
     Every file's new keys are computed in one pass and written once, as parts
@@ -214,7 +215,8 @@ def incremental_load(export: DataFrame, store: TableStore, quarantine_root: str,
     inserts nothing twice. Returns the per-file counts of all committed files.
 
     A file may arrive in parts: with ``batch``, what is skipped is the same file in
-    the same batch, and the counts of a file's parts add up.
+    the same batch, and the counts of a file's parts add up. Lines whose ``row_id`` is in
+    ``gone_lines`` were deleted on purpose and are not inserted again.
     """
     spark = export.sparkSession
     meta = store.meta()
@@ -228,6 +230,9 @@ def incremental_load(export: DataFrame, store: TableStore, quarantine_root: str,
     if todo:
         pending = export.where(F.col("source_file").isin(todo))
         current = Tables(**{n: store.read(n) for n in STAR_TABLES})
+        if gone_lines is not None:
+            known = current.sales_orders.select("row_id").unionByName(gone_lines.select("row_id"))
+            current = current.with_table("sales_orders", known)
         region_base = current.regions.select(F.coalesce(F.max("region_id"), F.lit(0))).first()[0]
         valid = ordering.materialize(valid_lines(pending))  # checked once for all four tables
         inserts = _file_inserts(valid, current, int(region_base))
