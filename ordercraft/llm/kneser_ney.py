@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.session import work_root
+from ordercraft.session import job_dir
 
 PART = 1 << 20           # n-grams of order 3 or more in a part
 FEW_COPIED = 500_000     # so many texts with copies are sent to all tasks
@@ -312,22 +312,28 @@ def train(docs: DataFrame, group: Column, text: Column, order: int, clean, modif
     ``modified`` uses three discounts (for n-grams seen once, twice and more often)
     instead of one. Lower orders count the distinct characters before an n-gram.
     """
-    work_root(docs.sparkSession)
-    counts = {order: count_ngrams(docs, group, text, order, clean).checkpoint()}
+    folder = job_dir(docs.sparkSession, "language_models", fresh=True)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        # Compressed columns take a fraction of the space of checkpointed rows.
+        rows.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    counts = {order: stored(count_ngrams(docs, group, text, order, clean), f"order-{order}")}
     for k in range(order - 1, 0, -1):
-        counts[k] = (counts[k + 1].groupBy("grp", F.substring("gram", 2, k).alias("gram"))
-                     .agg(F.count("*").alias("n")))
+        counts[k] = stored(counts[k + 1].groupBy("grp", F.substring("gram", 2, k).alias("gram"))
+                           .agg(F.count("*").alias("n")), f"order-{k}")
     table = None
     for k, level in counts.items():
         level = level.select(F.lit(k).alias("k"), "grp", "gram", F.expr(f"left(gram, {k - 1})").alias("context"), "n")
         table = level if table is None else table.unionByName(level)
-    table = table.checkpoint()
     sizes = table.groupBy("k", "grp").agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)])
     groups = sorted(r["grp"] for r in sizes.select("grp").distinct().collect())
     totals = table.groupBy("k", "grp", "context").agg(F.sum("n").alias("total"))
     seen = (table.join(sizes, ["k", "grp"]).join(totals, ["k", "grp", "context"])
             .select("k", "grp", "gram", ((F.col("n") - _discount(modified)) / F.col("total")).alias("seen"),
-                    F.expr("if(k > 2, substring(gram, k - 2, 2), null)").alias("pair")).checkpoint())
+                    F.expr("if(k > 2, substring(gram, k - 2, 2), null)").alias("pair")))
+    seen = stored(seen, "shares")
     short, long = seen.where("pair is null"), seen.where("pair is not null")
     shared, cuts, parts = _by_order(short.toArrow(), groups), _cuts(long), []
     for first, end in zip([None, *cuts], [*cuts, None]):

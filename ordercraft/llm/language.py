@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.llm import kneser_ney
+from ordercraft.llm.names import set_aside
 from ordercraft.session import work_root
 
 ORDER = 4
 UNKNOWN = "und"
 SURE_CHARS = 100  # a text's evidence counts as that of so many characters at most
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str) -> str:
@@ -56,8 +57,9 @@ def identify(docs: DataFrame, training: Column, lang: str = "lang", text: str =
 
     udf = F.arrow_udf(predict, "lang_pred string, score double, cross_entropy double")
     new = ["lang_pred", "score", "cross_entropy"]
+    docs, restore = set_aside(docs, "_found")
     out = docs.drop(*new).withColumn("_found", udf(F.col(text)))
-    return out.select("*", *[F.col("_found")[c].alias(c) for c in new]).drop("_found")
+    return restore(out.select("*", *[F.col("_found")[c].alias(c) for c in new]).drop("_found"))
 
 
 def reject(predicted: DataFrame, training: Column, reject_share: float = 0.001) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordercraft.llm.names import set_aside
 from ordercraft.session import work_root
 
 SKETCH_BITS = 12
@@ -78,6 +79,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_variety: int =
     names a column to set to the number of characters left.
     """
     work_root(docs.sparkSession)
+    docs, restore = set_aside(docs, "_id", "_hits", "_kept")
     hits = boilerplate_lines(docs, min_sites, min_variety, id_col, text, site)
     parts = F.split(F.col(text), "\n")
     kept = F.filter(parts, lambda line: ~F.array_contains(F.col("_hits"), F.xxhash64(F.trim(line))))
@@ -87,4 +89,4 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_variety: int =
             .withColumn(text, F.when(F.col("_hits").isNotNull(), F.array_join("_kept", "\n"))
                         .otherwise(F.col(text)))
             .drop("_id", "_hits", "_kept"))
-    return out.withColumn(length, F.char_length(text).cast("bigint")) if length else out
+    return restore(out.withColumn(length, F.char_length(text).cast("bigint")) if length else out)

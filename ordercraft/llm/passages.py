@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordercraft.llm.names import set_aside
 from ordercraft.session import work_root
 
 WIDTH = 100             # bytes to a symbol; the passage length is a multiple of it
@@ -273,9 +274,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", remov
             yield pa.StructArray.from_arrays([pa.array(ranges, kind), pa.array(rest, pa.binary())], ["spans", "rest"])
 
     udf = F.arrow_udf(cut, "spans array<struct<low: int, high: int>>, rest binary")
+    docs, restore = set_aside(docs, "_key", "_spans", "_cut")
     keyed = docs.withColumn("_key", F.xxhash64(text))
     spans = repeated_spans(keyed, length, text).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
-    return (keyed.join(spans, "_key", "left")
+    return restore(
+            keyed.join(spans, "_key", "left")
             .withColumn("_cut", udf(F.col(text).cast("binary"), F.col("_spans")))
             .withColumns({removed: F.col("_cut")["spans"], kept: F.col("_cut")["rest"]})
             .drop("_key", "_spans", "_cut"))

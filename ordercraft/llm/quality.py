@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.llm import kneser_ney
+from ordercraft.llm.names import set_aside
 from ordercraft.session import work_root
 
 ORDER = 5
@@ -28,7 +29,8 @@ MAX_REPEATED = 50  # percent of words in repeated three-word windows
 # Spreads from the centre to a bound. Of labelled texts that pass the base rules, 5 rejects
 # 55% of the junk and keeps 97.3% of the clean ones; 4 gives 68% and 95.0%, 6 gives 41% and 98.4%.
 WIDTH = 5.0
-FEW_TEXTS = 20     # a language with fewer texts has no bounds
+# The spread of a language with few texts is drawn towards a usual one, which weighs as many texts.
+USUAL_SPREAD, USUAL_WEIGHT = 0.2, 20
 STEPS = 200        # quantiles that the shortest range is chosen from
 NO_LANGUAGE = "none"
 
@@ -73,7 +75,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str
             counts = np.array([text_counts(x.as_py() or "") for x in texts], np.int64).reshape(-1, 5)
             total, length = model.score((single_spaced(x.as_py() or "") for x in texts), len(texts))
             at = np.array([column.get(g.as_py(), 0) for g in groups], int)
-            logs = -total[np.arange(len(at)), at] / np.maximum(length, 1)
+            # Without any word in the corpus there is no model, and no text to score.
+            logs = -total[np.arange(len(at)), at] / np.maximum(length, 1) if column else np.zeros(len(at))
             yield pa.StructArray.from_arrays(
                 [*[pa.array(counts[:, i]) for i in range(5)], pa.array(logs, mask=length == 0)],
                 [*fields, "log_perplexity"])
@@ -86,7 +89,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str
     texts = out.where("not base_failed").groupBy("_group", "_text").agg(F.min("log_perplexity").alias("log"))
     half = F.transform(F.sequence(F.lit(0), F.lit(STEPS // 2)), lambda i: F.struct(
         (F.get("q", i + STEPS // 2) - F.get("q", i)).alias("size"), F.get("q", i).alias("start")))
-    reach = F.when(F.col("n") < FEW_TEXTS, float("inf")).otherwise(WIDTH * F.col("half.size") / 2)
+    spread = (F.col("n") * F.col("half.size") / 2 + USUAL_WEIGHT * USUAL_SPREAD) / (F.col("n") + USUAL_WEIGHT)
+    reach = WIDTH * spread
     centre = F.col("half.start") + F.col("half.size") / 2
     bounds = (texts.groupBy(F.col("_group").alias("_g"))
               .agg(F.percentile_approx("log", [i / STEPS for i in range(STEPS + 1)], 10_000).alias("q"),
@@ -103,6 +107,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the rules reject."""
+    docs, restore = set_aside(docs, "_row")
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "lang", "text"))
     verdict = judge(keyed, id_col="_row").where("kept").select("_row").distinct()
-    return keyed.join(verdict, "_row", "left_semi").drop("_row")
+    return restore(keyed.join(verdict, "_row", "left_semi").drop("_row"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.llm.components import components
+from ordercraft.llm.names import set_aside
 from ordercraft.session import work_root
 
 BITS = 64
@@ -204,9 +205,10 @@ def keep_one(docs: DataFrame, words: int = 4, budget: int = 4) -> DataFrame:
     any id keeps one row.
     """
     # Rows without an id are told apart by their texts.
+    docs, restore = set_aside(docs, "_key")
     unnamed = F.col("doc_id").isNull()
     keyed = docs.withColumn("_key", F.struct(unnamed.alias("unnamed"), F.col("doc_id").alias("id"),
                                              F.when(unnamed, F.xxhash64("text")).alias("text")))
     groups = near_duplicates(keyed, words, budget, id_col="_key")
     kept = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    return restore(keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key"))

@@ -132,3 +132,16 @@ def test_distinct_ngrams_in_alphabets_of_any_size(alphabet):
     for gram, times in zip(grams, n.tolist()):
         counted[gram] += times
     assert counted == Counter(text[i:i + 5] for i in range(len(text) - 4))
+
+
+def test_tables_without_words_and_small_languages(spark):
+    schema = "doc_id long, text string, lang string"
+    out = quality.judge(spark.createDataFrame([(1, None, "en"), (2, " ", None)], schema)).collect()
+    assert [(r["n_words"], r["kept"], r["perplexity"]) for r in out] == [(0, False, None)] * 2
+    rows = [(i, prose(i), "en" if i < 60 else "fr") for i in range(63)]
+    assert quality.keep_good(spark.createDataFrame(rows, schema)).where("lang = 'fr'").count() == 3
+
+
+@pytest.mark.parametrize("text, words", [("½ ² Ⅷ 12_!", ""), ("Ab\u0301c-D 3x", " ab c d x "), ("日本", " 日本 ")])
+def test_only_letters_count(text, words):
+    assert language.letters(text) == words
