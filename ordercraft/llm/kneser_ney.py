@@ -221,17 +221,24 @@ class Part:
             contexts.append(value)
         return self._logs(hashes, contexts)
 
-    def _logs(self, hashes: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
-        """Log probability by group, from the longest n-gram known and the contexts passed on the way."""
-        out = np.zeros((len(hashes[0]), len(self.groups)), np.float32)
+    def _logs(self, hashes: list[np.ndarray], contexts: list[np.ndarray], own: np.ndarray | None = None) -> np.ndarray:
+        """Log probability by group, from the longest n-gram known and the contexts passed on the way.
+
+        With ``own``, each character's probability in that group only.
+        """
+        out = np.zeros((len(hashes[0]), len(self.groups)) if own is None else len(hashes[0]), np.float32)
         todo = np.arange(len(out))
+
+        def add(rows: np.ndarray, values: np.ndarray, at: np.ndarray) -> None:
+            out[rows] += values[at] if own is None else values[at, own[rows]]
+
         for k in range(len(hashes) - 1, 0, -1):
             if self.grams[k].size:
                 hit, at = self.grams[k].find(hashes[k][todo])
-                out[todo[hit]] += self.logs[k][at]
+                add(todo[hit], self.logs[k], at)
                 todo = todo[~hit]
                 hit, at = self.contexts[k].find(contexts[k - 1][todo])
-                out[todo[hit]] += self.weights[k][at]
+                add(todo[hit], self.weights[k], at)
             if not len(todo):
                 return out
         out[todo] += np.float32(np.log(UNIFORM))
@@ -249,16 +256,19 @@ class Part:
             own &= pairs < self.end
         return np.flatnonzero(own)
 
-    def score(self, texts: Iterable[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log likelihood of each of ``size`` texts by group, and the texts' lengths."""
-        total, length = np.zeros((size, len(self.groups))), np.zeros(size, np.int64)
+    def score(self, texts: Iterable[str], size: int, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Log likelihood of each of ``size`` texts by group, and the texts' lengths.
+
+        With ``group``, each text's likelihood in that group only.
+        """
+        total, length = np.zeros((size, len(self.groups)) if group is None else size), np.zeros(size, np.int64)
         for codes, places, owners in blocks(texts, self.order, SCORE_BLOCK):
             hashes = _hashes(codes, self.order)
             ends = np.flatnonzero(_inside(places, len(codes)))
-            own = self._own(codes, ends)
-            logs = np.zeros((len(ends), len(self.groups)), np.float32)
-            logs[own] = self._logs([h[ends[own]] for h in hashes], [h[ends[own] - 1] for h in hashes[:-1]])
-            sizes = places[:, 1] - places[:, 0]
+            own, sizes = self._own(codes, ends), places[:, 1] - places[:, 0]
+            columns = None if group is None else np.repeat(group[owners], sizes)[own]
+            logs = np.zeros((len(ends), *total.shape[1:]), np.float32)
+            logs[own] = self._logs([h[ends[own]] for h in hashes], [h[ends[own] - 1] for h in hashes[:-1]], columns)
             sums = np.add.reduceat(logs, np.cumsum(sizes) - sizes, axis=0, dtype=np.float64)
             np.add.at(total, owners, sums)
             np.add.at(length, owners, sizes)
@@ -271,13 +281,13 @@ class Model:
     def __init__(self, groups: Sequence[str], parts: Sequence[Broadcast]):
         self.groups, self.parts = list(groups), list(parts)
 
-    def score(self, texts: Iterable[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log likelihood of each of ``size`` texts by group, and the texts' lengths."""
+    def score(self, texts: Iterable[str], size: int, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Log likelihood of each of ``size`` texts by group or in its own ``group``, and the texts' lengths."""
         if len(self.parts) == 1:
-            return self.parts[0].value.score(texts, size)
-        texts, total = list(texts), np.zeros((size, len(self.groups)))
+            return self.parts[0].value.score(texts, size, group)
+        texts, total = list(texts), 0.0
         for part in self.parts:
-            own, length = part.value.score(texts, size)
+            own, length = part.value.score(texts, size, group)
             total += own
             if hasattr(part, "_path"):  # it can be read again, so only one part is held
                 vars(part).pop("_value", None)

@@ -73,10 +73,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str
         column = {name: i for i, name in enumerate(model.groups)}
         for texts, groups in batches:
             counts = np.array([text_counts(x.as_py() or "") for x in texts], np.int64).reshape(-1, 5)
-            total, length = model.score((single_spaced(x.as_py() or "") for x in texts), len(texts))
             at = np.array([column.get(g.as_py(), 0) for g in groups], int)
-            # Without any word in the corpus there is no model, and no text to score.
-            logs = -total[np.arange(len(at)), at] / np.maximum(length, 1) if column else np.zeros(len(at))
+            total, length = model.score((single_spaced(x.as_py() or "") for x in texts), len(texts), at)
+            logs = -total / np.maximum(length, 1)
             yield pa.StructArray.from_arrays(
                 [*[pa.array(counts[:, i]) for i in range(5)], pa.array(logs, mask=length == 0)],
                 [*fields, "log_perplexity"])
