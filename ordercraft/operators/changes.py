@@ -303,8 +303,9 @@ def insert_rows(df: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 # ---- the scripted insert, read, update and delete batch ----------------------------
 
-TEST_CUSTOMER = ("NEW-001", "Raj Kumar", "Corporate", "Chennai", "Tamil Nadu", "600001", 1)
-TEST_PRODUCT = ("TECH-NEW-001", "Apple MacBook Pro 16", "Technology", "Machines")
+# Made-up rows that the batch inserts and removes again.
+TEST_CUSTOMER = ("NEW-001", "Test Customer", "Corporate", "Springfield", "Illinois", "62701", 1)
+TEST_PRODUCT = ("TECH-NEW-001", "Test Machine", "Technology", "Machines")
 
 
 def scripted_change_batch(t: Tables, publish=None) -> Tables:
@@ -334,7 +335,7 @@ def scripted_change_batch(t: Tables, publish=None) -> Tables:
     step(t, ["sales_orders"])
     t = t.with_table("customers", update_where(
         t.customers, F.col("customer_id") == "NEW-001",
-        {"city": F.lit("Bangalore"), "state": F.lit("Karnataka")}))
+        {"city": F.lit("Peoria"), "state": F.lit("Arizona")}))
     step(t, ["customers"])
     t = t.with_table("sales_orders", update_where(
         t.sales_orders, F.col("row_id") == new_row_id,

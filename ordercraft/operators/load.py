@@ -110,19 +110,21 @@ def _status(spark, counts: dict[str, int], published: bool) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, published boolean, row_count bigint")
 
 
-def load_star(export: DataFrame, store: TableStore) -> LoadResult:
+def load_star(export: DataFrame, store: TableStore, reset: bool = False) -> LoadResult:
     """Validate every export line, then publish the four tables together, or
     nothing at all when any line breaks a rule.
 
     The published tables replace the current ones in one version; after a failed
-    load the store is as it was.
+    load the store is as it was. With ``reset``, all other tables of the store become
+    empty in that version, the audit log for one.
     """
     spark = export.sparkSession
     violations = export_violations(export)
     if violations.limit(1).count() > 0:
         return LoadResult(_status(spark, {}, False), violations, False)
     t = star_from_export(export)
-    store.publish({n: t.get(n) for n in STAR_TABLES})
+    others = [n for n in store.manifest()["tables"] if n not in STAR_TABLES] if reset else []
+    store.publish({**{n: t.get(n) for n in STAR_TABLES}, **{n: store.read(n).limit(0) for n in others}})
     counts = {n: store.read(n).count() for n in STAR_TABLES}
     return LoadResult(_status(spark, counts, True), violations, True)
 

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordercraft.functions.ordering import materialize, row_numbers
 from ordercraft.operators import changes
+from ordercraft.operators.customers import winning_updates
 from ordercraft.schema import CUSTOMER_COLUMNS, LINE_COLUMNS
-from ordercraft.sources.store import TableStore
+from ordercraft.sources.store import DELETED, TableStore
 from ordercraft.streaming.sinks import once_per_batch, upsert_by_key
 
 def read_feed(spark: SparkSession, folder: str, schema, max_files: int = 1) -> DataFrame:
@@ -78,35 +80,37 @@ def start_line_state_stream(stream: DataFrame, store: TableStore, checkpoint: st
     ``sales_audit_log``. Each batch adds its new changes to ``change_log`` and
     replays, from the base and the whole log, only the lines the batch touches,
     so a late change with a smaller ``change_seq`` lands in its place in the
-    order. The base is never rewritten: ``touched_lines`` holds the current
-    state of every line the feed has touched (deleted ones are absent), and
-    ``current_lines`` combines the two. Touched lines, rejected changes and
-    audit rows of a batch are published together; the end state equals the
-    batch replay of the whole feed.
+    order. ``touched_lines`` holds the current state of every line the feed has
+    touched (deleted ones are absent), and ``current_lines`` combines the two.
+
+    Audit rows are added to ``sales_audit_log`` in change order, after the rows it
+    held before. A late change corrects and renumbers only the rows after its place.
+    All results of a batch are published together, as changes of the stored tables;
+    the end state equals the batch replay of the whole feed.
     """
     def body(batch: DataFrame, batch_id: int):
+        started = store.has("change_log")
         feed = changes.dedupe_change_deliveries(batch)
-        if store.has("change_log"):
+        if started:
             feed = feed.join(store.read("change_log").select("change_seq"), "change_seq", "left_anti")
         part = store.write_part("change_log", feed, f"batch-{batch_id:08d}")
         new = store.spark.read.parquet(part)
-        log = store.read("change_log").unionByName(new) if store.has("change_log") else new
+        log = store.read("change_log").unionByName(new) if started else new
         affected = new.select("row_id").distinct()
         replay = changes.replay_changes(store.read("base_lines").join(affected, "row_id", "left_semi"),
                                         log.join(affected, "row_id", "left_semi"))
-        touched = replay.lines.select(*LINE_COLUMNS)
-        audit = replay.audit
-        rejected = changes.rejected_changes(replay)
-        if store.has("touched_lines"):
-            touched = store.read("touched_lines").join(affected, "row_id", "left_anti").unionByName(touched)
-            audit = store.read("audit_rows").join(affected, "row_id", "left_anti").unionByName(audit)
-            rejected = (store.read("rejected_changes").join(affected, "row_id", "left_anti")
-                        .unionByName(rejected))
-        tables = {"touched_lines": touched, "audit_rows": audit, "rejected_changes": rejected}
-        appends = {"change_log": [part]} if store.has("change_log") else {}
-        if not store.has("change_log"):
-            tables["change_log"] = new
-        return tables, appends
+        now = {"touched_lines": ("row_id", replay.lines.select(*LINE_COLUMNS)),
+               "audit_rows": ("change_seq", replay.audit), "rejected_changes": ("change_seq", changes.rejected_changes(replay))}
+        if not started:
+            start = store.read("sales_audit_log").agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+            added = store.write_part("sales_audit_log", changes.number_audit_rows(replay.audit, store.read("sales_audit_log")),
+                                     f"batch-{batch_id:08d}")
+            return {"tables": {"change_log": new, **{name: rows for name, (_, rows) in now.items()}},
+                    "appends": {"sales_audit_log": [added]}, "meta": {"audit_start": start}}
+        edits = {name: ([key], replaced_rows(store.read(name), rows, affected, key)) for name, (key, rows) in now.items()}
+        edits["sales_audit_log"] = (["log_id"], renumbered_audit_rows(
+            store.read("audit_rows"), edits["audit_rows"][1], int(store.meta()["audit_start"])))
+        return {"appends": {"change_log": [part]}, "changes": edits}
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(once_per_batch(store, "line_state", body)))
@@ -123,14 +127,37 @@ def current_lines(store: TableStore) -> DataFrame:
     return base.join(touched_ids, "row_id", "left_anti").unionByName(store.read("touched_lines"))
 
 
+def replaced_rows(held: DataFrame, rows: DataFrame, affected: DataFrame, key: str) -> DataFrame:
+    """The changes that put ``rows`` in place of all rows that ``held`` has of the ``affected`` lines."""
+    rows = materialize(rows)
+    gone = held.join(affected, "row_id", "left_semi").join(rows.select(key), key, "left_anti")
+    return materialize(rows.withColumn(DELETED, F.lit(False)).unionByName(gone.withColumn(DELETED, F.lit(True))))
+
+
+def renumbered_audit_rows(held: DataFrame, edits: DataFrame, start: int) -> DataFrame:
+    """Changes of the audit log after ``edits`` of the audit rows ``held``; ids follow ``start`` in change order.
+
+    Rows before the first edit keep their ids and are not written.
+    """
+    first = edits.agg(F.coalesce(F.min("change_seq"), F.lit(1 << 62))).first()[0]
+    before = held.where(F.col("change_seq") < first).count()
+    rest = held.where(F.col("change_seq") >= first)
+    tail = rest.join(edits.select("change_seq"), "change_seq", "left_anti").unionByName(
+        edits.where(~F.col(DELETED)).drop(DELETED))
+    numbered = materialize(row_numbers(tail, [F.col("change_seq").asc()], name="log_id").withColumn(
+        "log_id", F.col("log_id") + start + before).select(*changes.AUDIT_COLUMNS))
+    # Ids beyond the new end are free again.
+    surplus = held.sparkSession.range(start + before + numbered.count() + 1, start + before + rest.count() + 1)
+    empty = [F.lit(None).cast(numbered.schema[c].dataType).alias(c) for c in changes.AUDIT_COLUMNS[1:]]
+    return (numbered.withColumn(DELETED, F.lit(False))
+            .unionByName(surplus.select(F.col("id").alias("log_id"), *empty, F.lit(True).alias(DELETED))))
+
+
 def audit_log_of(store: TableStore) -> DataFrame:
-    """The audit rows produced so far, numbered after the starting log in
-    change order, as ``audit_sales_changes`` numbers them."""
-    base = store.read("sales_audit_log")
-    rows = store.read("audit_rows") if store.has("audit_rows") else None
-    if rows is None:
-        return base.limit(0)
-    return changes.number_audit_rows(rows, base)
+    """The audit rows that the stream has added to ``sales_audit_log``."""
+    log = store.read("sales_audit_log")
+    start = store.meta().get("audit_start")
+    return log.where(F.col("log_id") > start) if start is not None else log.limit(0)
 
 
 # ---- keeping the customers table current ----------------------------------------
@@ -145,13 +172,12 @@ def start_customer_stream(stream: DataFrame, store: TableStore, checkpoint: str,
     matter.
     """
     def body(batch: DataFrame, batch_id: int):
-        key = F.struct("updated_at", "update_id")
-        incoming = batch.select(*CUSTOMER_COLUMNS, key.alias("_k"))
-        both = store.read("customers").unionByName(incoming)
-        newest = F.max_by(F.struct(*CUSTOMER_COLUMNS, "_k"), F.struct(F.col("_k").isNotNull(), F.col("_k")))
-        merged = (both.groupBy("customer_id").agg(newest.alias("_w"))
-                  .select(*[F.col(f"_w.{c}").alias(c) for c in CUSTOMER_COLUMNS], F.col("_w._k").alias("_k")))
-        return {"customers": merged}, {}
+        incoming = winning_updates(batch, ("updated_at", "update_id")).select(
+            *CUSTOMER_COLUMNS, F.struct("updated_at", "update_id").alias("_k"))
+        held = store.read("customers").select("customer_id", F.col("_k").alias("_held"))
+        newer = (incoming.join(held, "customer_id", "left")
+                 .where(F.coalesce(F.col("_k") > F.col("_held"), F.lit(True))).drop("_held"))
+        return {"changes": {"customers": (["customer_id"], newer)}}
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(once_per_batch(store, "customers", body)))

@@ -20,16 +20,16 @@ def committed_batch(store: TableStore, name: str) -> int:
 
 
 def once_per_batch(store: TableStore, name: str,
-                   body: Callable[[DataFrame, int], tuple[dict, dict]]) -> Callable[[DataFrame, int], None]:
-    """Wrap ``body(batch, batch_id) -> (tables, appends)`` so that each batch id
-    publishes once; the batch is persisted while ``body`` uses it."""
+                   body: Callable[[DataFrame, int], dict]) -> Callable[[DataFrame, int], None]:
+    """Wrap ``body(batch, batch_id)``, which returns what to publish (see ``TableStore.publish``),
+    so that each batch id publishes once; the batch is persisted while ``body`` uses it."""
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= committed_batch(store, name):
             return
         batch = batch.persist()
         try:
-            tables, appends = body(batch, batch_id)
-            store.publish(tables, appends, meta={f"batch:{name}": batch_id})
+            result = body(batch, batch_id)
+            store.publish(**{**result, "meta": {**result.get("meta", {}), f"batch:{name}": batch_id}})
         finally:
             batch.unpersist()
     return run
@@ -37,12 +37,7 @@ def once_per_batch(store: TableStore, name: str,
 
 def upsert_by_key(store: TableStore, name: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A sink for update-mode output: rows of the batch replace the stored rows
-    with the same (non-NULL) keys; other stored rows stay."""
+    with the same (non-NULL) keys; other stored rows stay and are not rewritten."""
     def body(batch: DataFrame, batch_id: int):
-        if store.has(name):
-            current = store.read(name)
-            merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        return {name: merged}, {}
+        return {"changes": {name: (list(keys), batch)}} if store.has(name) else {"tables": {name: batch}}
     return once_per_batch(store, name, body)

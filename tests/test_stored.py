@@ -69,8 +69,10 @@ def test_load_star_publishes_all_or_nothing(spark):
     assert not store.current_version()
     from ordercraft.operators.quality import valid_lines
     clean = valid_lines(export)
-    ok = load.load_star(clean, store)
-    assert ok.published
+    store.publish({"sales_audit_log": read_table(spark, data_dir("sf0.001"), "sales_audit_log")})
+    assert not load.load_star(export, store, reset=True).published and store.read("sales_audit_log").count() > 0
+    ok = load.load_star(clean, store, reset=True)
+    assert ok.published and store.read("sales_audit_log").count() == 0
     first = {n: rows_of_spark(store.read(n)) for n in ("regions", "customers", "products", "sales_orders")}
     load.load_star(clean, store)
     assert not load.load_star(export, store).published  # the tables stay as they were
