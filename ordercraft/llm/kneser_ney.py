@@ -98,10 +98,11 @@ def distinct_ngrams(codes: np.ndarray, ends: np.ndarray, order: int) -> tuple[li
     digit = np.zeros(0x110000, np.uint64)
     digit[alphabet] = np.arange(len(alphabet))
     digits, base = digit[codes], np.uint64(len(alphabet))
-    numbers = np.zeros(len(ends), np.uint64)
-    for back in range(order - 1, -1, -1):
-        numbers = numbers * base + digits[ends - back]
-    numbers, n = np.unique(numbers, return_counts=True)
+    numbers = np.zeros(len(codes) - order + 1, np.uint64)  # by first character
+    for i in range(order):
+        numbers *= base
+        numbers += digits[i:i + len(numbers)]
+    numbers, n = np.unique(numbers[ends - order + 1], return_counts=True)
     chars = np.empty((len(n), order), np.uint32)
     for i in range(order - 1, -1, -1):
         numbers, rest = np.divmod(numbers, base)

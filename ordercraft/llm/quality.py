@@ -47,7 +47,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     seen = Counter(windows)
     repeated = 0
     if len(seen) < len(windows):
-        twice = np.fromiter((seen[w] > 1 for w in windows), bool, len(windows))
+        twice = np.fromiter(map(seen.__getitem__, windows), np.int64, len(windows)) > 1
         inside = np.zeros(len(words), bool)
         for shift in range(3):
             inside[shift:shift + len(windows)] |= twice
