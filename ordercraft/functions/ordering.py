@@ -79,12 +79,26 @@ def row_numbers(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
     return out.drop("_slice", "_local", "_local_sum", "_offset", "_w_offset")
 
 
+def _by_value(value: str, descending: bool) -> Column:
+    return F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
+
+
+def best(df: DataFrame, value: str, n: int, partition_by: Sequence[str], name: str = "rank") -> DataFrame:
+    """The rows of each group whose ``rank()`` by descending ``value`` is ``n`` at most, ties included.
+
+    Spark drops rows beyond the ``n``-th rank in every task before it moves any, so a
+    group needs no more room in one task than tasks times ``n`` rows and their ties.
+    """
+    order = Window.partitionBy(*partition_by).orderBy(_by_value(value, True))
+    return df.withColumn(name, F.rank().over(order)).where(F.col(name) <= n)
+
+
 def dense_rank(df: DataFrame, value: str, descending: bool = True,
-               partition_by: Sequence[str] = (), name: str = "dense_rank") -> DataFrame:
+               partition_by: Sequence[str] = (), name: str = "dense_rank", stored: bool = False) -> DataFrame:
     """``dense_rank()`` by ``value`` within ``partition_by``; NULL ranks first when
-    descending, last when ascending."""
-    v = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
-    data = materialize(df)
+    descending, last when ascending. ``stored``: the rows of ``df`` are materialised already."""
+    v = _by_value(value, descending)
+    data = df if stored else materialize(df)
     distinct = data.select(*partition_by, value).distinct()
     ranked = row_numbers(distinct, [v], partition_by, "_pos")
     ranked = ranked.select(*partition_by, value, F.col("_pos").cast("int").alias(name))
@@ -92,14 +106,15 @@ def dense_rank(df: DataFrame, value: str, descending: bool = True,
 
 
 def rank(df: DataFrame, value: str, descending: bool = True,
-         partition_by: Sequence[str] = (), name: str = "rank") -> DataFrame:
+         partition_by: Sequence[str] = (), name: str = "rank", stored: bool = False) -> DataFrame:
     """``rank()`` (ties share, then gaps) by ``value`` within ``partition_by``.
 
     The rank of a value is one plus the number of rows ordered before it: the
-    running count of the distinct values, minus the value's own count.
+    running count of the distinct values, minus the value's own count. ``stored``: the
+    rows of ``df`` are materialised already.
     """
-    v = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
-    data = materialize(df)
+    v = _by_value(value, descending)
+    data = df if stored else materialize(df)
     counts = data.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("_ties"))
     ranked = row_numbers(counts, [v], partition_by, "_pos", weight="_ties", running="_upto")
     ranked = ranked.select(*partition_by, value,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.operators import (audit, changes, checked, customers, flat, layout, load, offered, quality, refresh,
                                   repair)
-from ordercraft.plans import analytics, approx, mining, models, publish, reports, restatements, trends
+from ordercraft.plans import analytics, approx, mining, models, publish, recommend, reports, restatements, trends
 from ordercraft.schema import STAR_TABLES
 from ordercraft.session import job_dir
 from ordercraft.sources import export as export_source
@@ -443,6 +443,21 @@ def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.monthly_sales_forecast(read_tables(spark, root))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.product_recommendations(read_tables(spark, root))
+
+
+def bucketed_customer_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and sales of every customer, from tables stored in equal buckets by customer."""
+    t = read_tables(spark, root)
+    folder = job_dir(spark, "customer_buckets", fresh=True)
+    run = folder.rsplit("-", 1)[1]
+    lines, customers = f"sales_orders_{run}", f"customers_{run}"
+    layout.write_customer_buckets(t.sales_orders, t.customers, lines, customers, folder,
+                                  int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return reports.customer_sales(spark.table(customers), spark.table(lines))
+
+
 def star_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.star_constraint_violations(read_tables(spark, root))
 

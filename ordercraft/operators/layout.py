@@ -5,6 +5,10 @@ that year's folder), range-partitioned on customer within a year so each file
 covers a narrow customer range (Parquet min/max statistics then skip files on
 customer and date filters), with a Parquet bloom filter on ``product_id`` for
 point lookups. Customers are stored sorted by region.
+
+Where the session has a catalog, lines and customers can also be stored as tables with
+equal buckets by customer. They join without moving a line, and a lookup of one customer
+reads one bucket.
 """
 
 from __future__ import annotations
@@ -41,3 +45,16 @@ def write_customers_by_region(customers: DataFrame, path: str) -> None:
 
 def read_sales_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LAYOUT_COLUMNS)
+
+
+def write_customer_buckets(lines: DataFrame, customers: DataFrame, lines_table: str, customers_table: str,
+                           folder: str, buckets: int = 200) -> None:
+    """Save both as new catalog tables in ``folder``, with ``buckets`` buckets by ``customer_id``.
+
+    Each bucket is one file, sorted by customer. Choose so many buckets that a file of lines
+    has about a gigabyte at most. A table that exists already is not replaced.
+    """
+    for df, name in ((lines.select(*LINE_COLUMNS), lines_table), (customers, customers_table)):
+        # The shuffle has the hash function of the buckets, so each task writes one file.
+        (df.repartition(buckets, "customer_id").write.mode("errorifexists").option("path", f"{folder}/{name}")
+         .bucketBy(buckets, "customer_id").sortBy("customer_id").saveAsTable(name))

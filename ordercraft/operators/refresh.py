@@ -16,7 +16,7 @@ from ordercraft.operators.changes import (REJECTED_SCHEMA, dedupe_change_deliver
                                           rejected_changes, replay_changes)
 from ordercraft.operators.customers import winning_updates
 from ordercraft.operators.load import incremental_load
-from ordercraft.plans.publish import materialize_kpi
+from ordercraft.plans.snapshot import refresh_kpi
 from ordercraft.schema import CUSTOMER_COLUMNS, LINE_COLUMNS, STAR_TABLES, Tables
 from ordercraft.sources.store import DELETED, TableStore
 
@@ -91,6 +91,6 @@ def refresh_store(store: TableStore, start: Tables, export: DataFrame, updates:
     incremental_load(export, store, quarantine_root, gone_lines=store.read("deleted_lines"))
     merge_customer_updates(store, updates)
     merge_line_changes(store, feed)
-    kpi = materialize_kpi(Tables(**{name: store.read(name) for name in STAR_TABLES}), store)
+    kpi = refresh_kpi(store)
     store.remove_outdated()
     return kpi

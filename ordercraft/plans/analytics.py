@@ -177,8 +177,7 @@ def top_products_per_region_year(t: Tables, n: int = 5) -> DataFrame:
                         "product_name")
          .agg(F.sum("sales").alias("_s"))
          .where(F.col("_s").isNotNull()))
-    ranked = ordering.rank(g, "_s", True, ["region_name", "year"], "rank_in_group")
-    return (ranked.where(F.col("rank_in_group") <= n)
+    return (ordering.best(g, "_s", n, ["region_name", "year"], "rank_in_group")
             .select("region_name", "year", "product_id", "product_name",
                     money.money(F.col("_s")).alias("total_sales"), "rank_in_group"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions import labels, money, ordering
@@ -63,10 +63,11 @@ def customer_rank(t: Tables) -> DataFrame:
     so neither a large region nor the global order runs in one task.
     """
     joined = lines_customers_regions(t, ("sales", "profit"), ("customer_name", "segment"))
-    totals = (joined.groupBy("customer_name", "segment", "region_name")
-              .agg(F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit")))
-    ranked = ordering.rank(totals, "_sales", True, ["region_name"], "sales_rank_in_region")
-    ranked = ordering.dense_rank(ranked, "_sales", True, (), "overall_rank")
+    totals = ordering.materialize(
+        joined.groupBy("customer_name", "segment", "region_name")
+        .agg(F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit")))
+    ranked = ordering.rank(totals, "_sales", True, ["region_name"], "sales_rank_in_region", stored=True)
+    ranked = ordering.dense_rank(ranked, "_sales", True, (), "overall_rank", stored=True)
     return (ranked.select(
         "customer_name", "segment", "region_name",
         money.money(F.col("_sales")).alias("total_sales"),
@@ -112,8 +113,7 @@ def top_products_per_category(t: Tables, n: int = 3) -> DataFrame:
               .agg(money.money(F.sum("sales")).alias("total_sales"),
                    money.money(F.sum("profit")).alias("total_profit"),
                    F.sum("quantity").cast("bigint").alias("total_qty")))
-    ranked = ordering.rank(totals, "total_sales", True, ["category"], "rank_in_category")
-    return (ranked.where(F.col("rank_in_category") <= n)
+    return (ordering.best(totals, "total_sales", n, ["category"], "rank_in_category")
             .orderBy(F.col("category").asc_nulls_last(), F.col("rank_in_category").asc()))
 
 
@@ -201,11 +201,15 @@ def sales_report(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
             .orderBy(F.col("total_sales").desc_nulls_first(), "region_name", "category"))
 
 
+def line_margin() -> Column:
+    """Profit in percent of sales; NULL for lines without profit, without sales or with sales of 0."""
+    return F.when((F.col("sales") != 0) & F.col("profit").isNotNull(), F.col("profit") / F.col("sales") * 100)
+
+
 def kpi_dashboard(t: Tables) -> DataFrame:
     """KPIs by region, category and year, with the mean of per-line margins."""
     joined = star_lines(t, ("order_id", "order_date", "sales", "profit"), (), ("category",))
-    margin = F.when((F.col("sales") != 0) & F.col("profit").isNotNull(),
-                    F.col("profit") / F.col("sales") * 100)
+    margin = line_margin()
     return (joined.groupBy("region_name", "category", F.year("order_date").alias("year"))
             .agg(F.countDistinct("order_id").alias("total_orders"),
                  F.countDistinct("customer_id").alias("unique_customers"),
@@ -271,3 +275,13 @@ def weekday_sales_pattern(t: Tables) -> DataFrame:
                     money.money(F.col("_s")).alias("total_sales"),
                     money.mean(F.col("_s"), F.col("_n"), 4, 2).alias("avg_line_sales"))
 
+
+def customer_sales(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Order lines and total sales of every customer, also of those without lines.
+
+    Tables in equal buckets by customer are joined and summed where they lie.
+    """
+    joined = customers.select("customer_id", "customer_name").join(
+        lines.select("customer_id", "row_id", "sales"), "customer_id", "left")
+    return (joined.groupBy("customer_id", "customer_name")
+            .agg(F.count("row_id").alias("lines"), money.money(F.sum("sales")).alias("total_sales")))

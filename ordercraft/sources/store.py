@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DELETED = "_deleted"  # marks rows of a layer that are no longer in the table
 MAX_LAYERS = 8
@@ -122,6 +123,21 @@ class TableStore:
                     .select(*entry["key"], "_row.*"))
         return rows.drop("_layer")
 
+    def changed_keys(self, before: dict, after: dict, key: str) -> DataFrame | None:
+        """Keys of the rows that a table gained, lost or changed from one manifest entry to a later one.
+
+        Only the files added in between are read. None if the table was rewritten since, so
+        that any row may differ.
+        """
+        old, new = (set(_files(entry)) for entry in (before, after))
+        if not old <= new:
+            return None
+        added = sorted(new - old)
+        schema = next(f for f in T.StructType.fromDDL(after["schema"]).fields if f.name == key)
+        if not added:
+            return self.spark.createDataFrame([], T.StructType([schema]))
+        return self.spark.read.schema(T.StructType([schema])).parquet(*added).distinct()
+
     def meta(self, version: int | None = None) -> dict:
         return self.manifest(version).get("meta", {})
 
@@ -203,7 +219,7 @@ class TableStore:
         current = self.current_version()
         newest = f"{self.root}/_manifests/{current:08d}.json" if current else None
         entries = self.manifest()["tables"].values()
-        used = {p for e in entries for p in [*e["paths"], *[q for layer in e.get("layers", []) for q in layer["paths"]]]}
+        used = {p for e in entries for p in _files(e)}
         outdated = [p for p in self._written if p != newest and p not in used]
         # Manifests go first, so no version names files that are gone.
         for path in sorted(outdated, key=lambda p: not p.endswith(".json")):
@@ -212,5 +228,10 @@ class TableStore:
         return [f"{self.root}/_manifests/{v:08d}.json" for v in self.versions() if v != current]
 
 
+def _files(entry: dict) -> list[str]:
+    """The folders that a manifest entry names, of the base and of all layers."""
+    return [*entry["paths"], *[p for layer in entry.get("layers", []) for p in layer["paths"]]]
+
+
 def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

@@ -59,6 +59,27 @@ def test_sales_layout_round_trip_and_pruning(spark):
     assert len(os.listdir(path)) >= years  # one folder per year (plus the success marker)
 
 
+def test_equal_buckets_join_in_place(spark):
+    t = read_tables(spark, data_dir("odd"))
+    found = jobs.bucketed_customer_sales(spark, data_dir("odd"))
+    assert_same_rows(rows_of_spark(found), rows_of_spark(reports.customer_sales(t.customers, t.sales_orders)))
+    folder = fresh("buckets")
+    layout.write_customer_buckets(t.sales_orders, t.customers, "lines_by_customer", "customers_by_customer", folder, 8)
+    lines, customers = spark.table("lines_by_customer"), spark.table("customers_by_customer")
+    # Small tables would be sent to all tasks instead.
+    joined = reports.customer_sales(customers.hint("merge"), lines)
+    joined.collect()
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    one = lines.where(F.col("customer_id") == t.customers.first()["customer_id"])
+    shown = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+    for name, value in shown.items():  # so that the plan names the buckets it reads
+        spark.conf.set(name, value)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    for name in shown:
+        spark.conf.unset(name)
+    assert "SelectedBucketsCount: 1 out of 8" in plan
+
+
 def test_load_star_publishes_all_or_nothing(spark):
     export = read_table(spark, data_dir("sf0.01"), "order_export")
     store = TableStore(spark, fresh("star"))
