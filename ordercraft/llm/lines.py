@@ -44,16 +44,13 @@ def boilerplate_lines(docs: DataFrame, min_sites: int, min_variety: int, id_col:
     hashed = docs.select(F.col(id_col).alias("id"), F.col(site).alias("site"),
                          _line_hashes(F.col(text)).alias("lines")).where("size(lines) > 2").checkpoint()
     lines = hashed.select("id", "site", F.explode("lines").alias("line")).where(F.col("line") != EDGE)
-    # One row for each site of a line, so a line that a third of all documents have is no large group.
-    placed = lines.groupBy("line", "site").agg(F.count("*").alias("n"))
-    often = placed.groupBy("line").agg(F.sum("n").alias("n")).where(F.col("n") >= min_sites).select("line")
-    placed = placed.join(often, "line").checkpoint()
-    spread = placed.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+    # Every task sends on one small sketch a line, so a line that a third of all documents have is no large group.
+    spread = lines.groupBy("line").agg(F.count("*").alias("n"), F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
     margin = max(1.0, NEAR * min_sites)
-    spread = spread.where(F.col("sites") >= min_sites - margin).checkpoint()
+    spread = (spread.where(F.col("n") >= min_sites).select("line", F.hll_sketch_estimate("sketch").alias("sites"))
+              .where(F.col("sites") >= min_sites - margin).checkpoint())
     near = spread.where(F.col("sites") <= min_sites + margin).select("line")
-    counted = (placed.join(near, "line").groupBy("line").agg(F.count("site").alias("sites"))
+    counted = (lines.join(near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("sites"))
                .where(F.col("sites") >= min_sites).select("line"))
     wide = spread.where(F.col("sites") > min_sites + margin).select("line").union(counted)
     found = (lines.join(wide, "line").groupBy(F.col("id").alias("_id"))
