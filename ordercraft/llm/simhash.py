@@ -2,9 +2,13 @@
 
 The trie holds the distinct fingerprints, most significant bit first. A traversal
 walks pairs of nodes of equal depth together, counts the bits in which their
-prefixes differ and drops a pair as soon as the count exceeds the budget. Subtrees
-are the unit of distribution: a task gets two subtrees whose prefixes are within the
-budget and walks them, so no link is missed and no task holds the whole trie.
+prefixes differ and drops a pair as soon as the count exceeds the budget.
+
+The walk is distributed over subtrees. The bits are cut into two blocks more than the
+budget, so fingerprints within the budget agree in at least two whole blocks. For
+each two blocks there is a trie that has these blocks on top: one of the tries holds
+both fingerprints in the same subtree below them. Each fingerprint is copied once a
+trie, 15 times for a budget of 4, whatever the number of documents.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from ordercraft.session import work_root
 
 BITS = 64
 SEED = 42
-SUBTREE_LEAVES = 1 << 14  # fingerprints that a subtree holds on average
+TASK_LEAVES = 1 << 14     # fingerprints of one trie that are walked together, on average
 PAIRS_AT_ONCE = 1 << 19   # node pairs that a step of the traversal works on
 LEAF_PAIRS = 16           # node pairs with so few leaf pairs are compared directly
 
@@ -101,20 +105,15 @@ def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def trie_groups(values: np.ndarray, top: int, budget: int) -> np.ndarray:
-    """For sorted distinct ``values`` of one or two subtrees of depth ``top``: the smallest index
-    that each value reaches over links of at most ``budget`` differing bits.
+    """For sorted distinct ``values``: the smallest index that each value reaches over links of at most
+    ``budget`` differing bits between values of the same subtree of depth ``top``.
 
-    Of two subtrees only links between them are followed. Pairs of nodes whose
-    leaves already are in one group are not walked again, so a large group of near
-    copies costs no more than its spanning links need.
+    Pairs of nodes whose leaves already are in one group are not walked again, so a
+    large group of near copies costs no more than its spanning links need.
     """
     trie, root = Trie(values, top), np.arange(len(values), dtype=np.int64)
-    nodes = len(trie.level(top)[0])
-    if nodes == 2:
-        apart = int(np.bitwise_count((values[0] ^ values[-1]) >> np.uint64(BITS - top)))
-        todo = [(top, np.array([0], np.int32), np.array([1], np.int32), np.array([apart], np.int8))]
-    else:
-        todo = [(top, np.array([0], np.int32), np.array([0], np.int32), np.array([0], np.int8))]
+    nodes = np.arange(len(trie.level(top)[0]), dtype=np.int32)
+    todo = [(top, nodes, nodes, np.zeros(len(nodes), np.int8))]
     while todo:
         depth, a, b, bits = todo.pop()
         start, count, _ = trie.level(depth)
@@ -149,30 +148,49 @@ def trie_groups(values: np.ndarray, top: int, budget: int) -> np.ndarray:
     return root
 
 
+def block_orders(budget: int) -> list[list[tuple[int, int]]]:
+    """The orders of bit blocks ``(first, end)``, counted from the most significant bit, of all tries:
+    each two blocks come first once."""
+    count = budget + 2
+    cuts = [BITS * i // count for i in range(count + 1)]
+    blocks = list(zip(cuts, cuts[1:]))
+    return [[*two, *(b for b in blocks if b not in two)] for two in combinations(blocks, 2)]
+
+
+def in_order(values: np.ndarray, blocks: list[tuple[int, int]]) -> np.ndarray:
+    """``values`` with their bit blocks put in the given order."""
+    out = np.zeros_like(values)
+    for first, end in blocks:
+        width = np.uint64(end - first)
+        out = out << width | values >> np.uint64(BITS - end) & np.uint64((1 << end - first) - 1)
+    return out
+
+
 def near_links(prints: DataFrame, budget: int) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct fingerprints ``prints(fp)`` exactly as all pairs
-    within ``budget`` bits would, at most one per fingerprint and task."""
-    leaves = prints.count()
-    top = max(0, int(np.ceil(np.log2(max(1, leaves) / SUBTREE_LEAVES))))
-    masks = [sum(1 << i for i in bits) for k in range(min(budget, top) + 1)
-             for bits in combinations(range(top), k)]
-    prefix = F.shiftrightunsigned("fp", BITS - top) if top else F.lit(0).cast("bigint")
-    pairs = (prints.withColumn("p", prefix)
-             .withColumn("q", F.explode(F.lit(masks).cast("array<bigint>")))
-             .withColumn("q", F.col("p").bitwiseXOR(F.col("q")))
-             .select("fp", F.least("p", "q").alias("left"), F.greatest("p", "q").alias("right")))
+    within ``budget`` bits would, at most one per fingerprint and trie."""
+    orders = block_orders(budget)
+    tops = [sum(end - first for first, end in blocks[:2]) for blocks in orders]
+    masks = [sum((1 << end - first) - 1 << BITS - end for first, end in blocks[:2]) for blocks in orders]
+    signed = [mask - (1 << BITS) if mask >> BITS - 1 else mask for mask in masks]
+    parts = prints.count() // TASK_LEAVES + 1
+    subtree = F.col("fp").bitwiseAND(F.get(F.lit(signed).cast("array<bigint>"), F.col("trie")))
+    spread = (prints.select("fp", F.explode(F.lit(list(range(len(orders)))).cast("array<int>")).alias("trie"))
+              .withColumn("part", F.pmod(F.xxhash64(subtree), F.lit(parts))))
+    # The walk is long for its few bytes: a fixed number of tasks keeps adaptive execution from merging them.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def walk(table: pa.Table) -> pa.Table:
-        values = np.sort(table["fp"].to_numpy().view(np.uint64))
-        two = table["left"][0] != table["right"][0]
-        if two and not top or two and (values[0] ^ values[-1]) >> np.uint64(BITS - top) == 0:
-            values = values[:0]  # the other subtree is empty
-        root = trie_groups(values, top, budget) if len(values) else np.array([], np.int64)
+        trie = table["trie"][0].as_py()
+        prints = table["fp"].to_numpy()
+        values = in_order(prints.view(np.uint64), orders[trie])
+        order = np.argsort(values)
+        root = trie_groups(values[order], tops[trie], budget)
         linked = np.flatnonzero(root != np.arange(len(root)))
-        signed = values.view(np.int64)
-        return pa.table({"a": signed[linked], "b": signed[root[linked]]})
+        return pa.table({"a": prints[order[linked]], "b": prints[order[root[linked]]]})
 
-    return pairs.groupBy("left", "right").applyInArrow(walk, "a bigint, b bigint")
+    return (spread.repartition(tasks, "trie", "part").groupBy("trie", "part")
+            .applyInArrow(walk, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, budget: int = 4, id_col: str = "doc_id",

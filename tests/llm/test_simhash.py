@@ -45,8 +45,26 @@ def test_trie_walk_finds_all_links(budget):
     assert simhash.trie_groups(values, 0, budget).tolist() == reachable(values, budget)
 
 
-def test_links_across_subtrees(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SUBTREE_LEAVES", 40)
+@pytest.mark.parametrize("budget", [0, 1, 4, 7])
+def test_each_near_pair_shares_a_subtree(budget):
+    seeded = random.Random(budget)
+    orders = simhash.block_orders(budget)
+    assert all(sorted(bit for first, end in blocks for bit in range(first, end)) == list(range(64))
+               for blocks in orders)
+    for _ in range(300):
+        a = seeded.getrandbits(64)
+        b = a
+        for bit in seeded.sample(range(64), budget):
+            b ^= 1 << bit
+        pair = np.array([a, b], np.uint64)
+        tops = [sum(end - first for first, end in blocks[:2]) for blocks in orders]
+        moved = [simhash.in_order(pair, blocks) for blocks in orders]
+        assert any(int(x) >> 64 - top == int(y) >> 64 - top for (x, y), top in zip(moved, tops, strict=True))
+        assert all((int(x) ^ int(y)).bit_count() == budget for x, y in moved)
+
+
+def test_links_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TASK_LEAVES", 40)
     values = clustered(7, 150, 6)
     prints = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fp long")
     found = {i: i for i in values.view(np.int64).tolist()}
