@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordercraft.sources.records import file_name, read_records
 
 # File columns of the export, in file order.
 FILE_COLUMNS = [
@@ -63,21 +64,23 @@ def read_export_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
     is the file's name (or the ``source_file=`` folder the file sits in, as
     ``write_export_csv`` lays files out) and ``line_no`` numbers the lines over
     all files in (file name, position in file) order. Quoted fields with
-    doubled quotes are read as one value. With ``line_breaks`` they may span lines;
-    each file is then read by one task.
+    doubled quotes are read as one value. With ``line_breaks`` they may span lines
+    (see ``sources.records``); large files are read by many tasks either way.
     """
     schema = T.StructType([T.StructField(CSV_HEADERS[c], T.StringType()) for c in FILE_COLUMNS])
+    if line_breaks:
+        found = read_records(spark, path, schema, encoding)
+        cells = [F.col("cells")[CSV_HEADERS[c]].alias(c) for c in FILE_COLUMNS]
+        return found.select(F.col("record_no").alias("line_no"), "source_file", *cells)
     raw = (spark.read.schema(schema)
            .option("header", True).option("encoding", encoding)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-           .option("enforceSchema", False).option("multiLine", line_breaks)
+           .option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
-    name = (F.coalesce(F.col("source_file"), F.col("_metadata.file_name"))
-            if "source_file" in raw.columns else F.col("_metadata.file_name"))
     raw = raw.select(
         *[F.col(f"`{CSV_HEADERS[c]}`").alias(c) for c in FILE_COLUMNS],
-        name.alias("source_file"),
+        file_name(raw).alias("source_file"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
