@@ -115,7 +115,8 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     jumping, which shortens long chains). Labels only decrease, so the rounds
     end when nothing changes, every group labelled with its smallest id.
     Each round's labels are checkpointed, so a round reads the previous one
-    from storage instead of recomputing the rounds before it.
+    from storage instead of recomputing the rounds before it. The tables of all joins
+    grow with the customers, so they are merged in tasks and never broadcast.
     """
     work_root(customers.sparkSession)
     edges_name = customers.select("customer_id",
@@ -126,21 +127,21 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     edges = edges_name.where(F.col("hub").isNotNull()).unionByName(edges_addr).distinct().checkpoint()
     labels = customers.select("customer_id", F.col("customer_id").alias("label")).distinct().checkpoint()
     while True:
-        hub_label = (edges.join(labels, "customer_id").groupBy("hub")
+        hub_label = (edges.join(labels.hint("merge"), "customer_id").groupBy("hub")
                      .agg(F.min("label").alias("hub_label")))
-        pulled = (edges.join(hub_label, "hub").groupBy("customer_id")
+        pulled = (edges.join(hub_label.hint("merge"), "hub").groupBy("customer_id")
                   .agg(F.min("hub_label").alias("pulled")))
-        new = (labels.join(pulled, "customer_id", "left")
+        new = (labels.join(pulled.hint("merge"), "customer_id", "left")
                .select("customer_id", F.least("label", F.coalesce("pulled", "label")).alias("label")))
         jump = new.select(F.col("customer_id").alias("label"), F.col("label").alias("_via"))
-        new = (new.join(jump, "label", "left")
+        new = (new.join(jump.hint("merge"), "label", "left")
                .select("customer_id", F.least("label", F.coalesce("_via", "label")).alias("label")))
         new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "customer_id")
+        changed = (new.join(labels.withColumnRenamed("label", "_old").hint("merge"), "customer_id")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("group_id"),
+    return labels.join(sizes.hint("merge"), "label").select("customer_id", F.col("label").alias("group_id"),
                                               "group_size")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stored_tables import data_dir
 from ordercraft import jobs
+from ordercraft.operators.customers import customer_identity_groups
 from ordercraft.sources.store import TableStore
 from ordercraft.sources.tables import read_tables
 
@@ -52,3 +53,11 @@ def test_failed_publish_leaves_current_version(spark):
         store.publish({"regions": t.regions, "broken": broken})
     assert store.current_version() == 1 and not store.has("broken")
     assert store.read("regions").count() == t.regions.count()
+
+
+def test_identity_groups_are_joined_without_a_broadcast(spark):
+    people = [(f"c{i}", f"Name {i // 2}", None, None) for i in range(20)]
+    groups = customer_identity_groups(spark.createDataFrame(
+        people, "customer_id string, customer_name string, postal_code string, city string"))
+    assert {(r["group_id"], r["group_size"]) for r in groups.collect()} == {(f"c{i}", 2) for i in range(0, 20, 2)}
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
