@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -59,3 +61,19 @@ def test_every_customer_of_given_tables(spark):
     bought = {tuple(r) for r in t.sales_orders.select("customer_id", "product_id").collect()}
     assert not bought & {(r["customer_id"], r["product_id"]) for r in rows if r["learned"]}
     assert len({(r["customer_id"], r["product_id"]) for r in rows}) == len(rows)
+
+
+def test_a_task_holds_a_bounded_part(spark, monkeypatch):
+    """More ratings make more blocks to factorise, more customers and products more blocks to score."""
+    blocks, als = [], recommend.ALS
+    monkeypatch.setattr(recommend, "ALS", lambda **given: blocks.append(given["numItemBlocks"]) or als(**given))
+    monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", 5)
+    monkeypatch.setattr(recommend, "CUSTOMER_BLOCK", 5)
+    monkeypatch.setattr(recommend, "PRODUCT_BLOCK", 4)
+    t = Tables(customers=spark.createDataFrame([(f"c{c}",) for c in range(20)], "customer_id string"),
+               products=spark.createDataFrame([(f"p{p}", f"Product {p}") for p in range(12)], "product_id string, product_name string"),
+               sales_orders=spark.createDataFrame([("o", f"c{c}", f"p{(c + k) % 12}") for c in range(20) for k in range(3)],
+                                                  "order_id string, customer_id string, product_id string"))
+    rows = recommend.product_recommendations(t, n=2, rank=2, rounds=1)
+    assert rows.count() == 40 and blocks == [12]
+    assert re.search(r"hashpartitioning\(a#\d+, b#\d+, 12\)", rows._jdf.queryExecution().toString())
