@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
 from stored_tables import data_dir
 from ordercraft import jobs
-from ordercraft.operators import layout, load
+from ordercraft.operators import layout, load, quality
 from ordercraft.plans import publish, reports
 from ordercraft.sources.store import TableStore
 from ordercraft.sources.tables import read_table, read_tables
@@ -135,3 +136,17 @@ def test_incremental_load_of_escaped_names_and_parts(spark):
         load.incremental_load(export.where(F.col("line_no") % 2 == batch), parts, fresh("q4"), batch=f"b{batch}")
     keys = [sorted(r[0] for r in s.read("sales_orders").select("row_id").collect()) for s in (whole, parts)]
     assert keys[0] == keys[1]
+
+
+@pytest.mark.parametrize("way", ["quarantine", "incremental"])
+def test_a_load_checks_lines_once(spark, monkeypatch, way):
+    checks, typed = [], quality.typed_with_text
+    monkeypatch.setattr(quality, "typed_with_text", lambda export: checks.append(1) or typed(export))
+    root, base = data_dir("odd"), tempfile.mkdtemp(prefix="ordercraft-once-")
+    export, store = read_table(spark, root, "order_export").limit(50), TableStore(spark, f"{base}/store")
+    if way == "quarantine":
+        load.load_with_quarantine(export, store, f"{base}/quarantine")
+    else:
+        load.initial_tables(read_tables(spark, root), store)
+        load.incremental_load(export, store, f"{base}/quarantine")
+    assert checks == [1]
