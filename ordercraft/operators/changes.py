@@ -40,6 +40,7 @@ class Replay:
     changed: DataFrame      # the lines that changes were applied to; ``_deleted`` marks those that are gone
     events: DataFrame       # every deduplicated change with its acceptance
     audit: DataFrame        # sales edits, without log_id
+    touched: DataFrame      # the part of ``lines`` that the feed names
 
 
 def _assigns(col: str) -> Column:
@@ -77,8 +78,10 @@ def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHU
                     *LINE_VALUE_COLUMNS,
                     F.lit(None).cast("timestamp_ntz").alias("changed_at"),
                     F.lit(None).cast("string").alias("changed_by"), F.lit(False).alias("refused")))
-    events = (base.unionByName(feed.select(*base.columns))
-              .withColumn("_chunk", F.floor(F.col("change_seq") / F.lit(chunk)).cast("bigint")))
+    # Both passes read the events several times: written once, the line table is read once.
+    events = ordering.materialize(
+        base.unionByName(feed.select(*base.columns))
+        .withColumn("_chunk", F.floor(F.col("change_seq") / F.lit(chunk)).cast("bigint")))
     local = Window.partitionBy("row_id", "_chunk").orderBy("change_seq")
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     earlier_chunks = Window.partitionBy("row_id").orderBy("_chunk").rowsBetween(
@@ -142,7 +145,7 @@ def replay_changes(lines: DataFrame, changes: DataFrame, chunk: int = REPLAY_CHU
                      .alias("new_profit"),
                      "changed_at", "changed_by"))
     feed_events = events.where(F.col("op") != "base").drop("_prev_sales", "_prev_profit", "_chunk")
-    return Replay(result, changed, feed_events, audit)
+    return Replay(result, changed, feed_events, audit, replayed)
 
 
 def rejected_changes(replay: Replay) -> DataFrame:

@@ -99,7 +99,7 @@ def start_line_state_stream(stream: DataFrame, store: TableStore, checkpoint: st
         affected = new.select("row_id").distinct()
         replay = changes.replay_changes(store.read("base_lines").join(affected, "row_id", "left_semi"),
                                         log.join(affected, "row_id", "left_semi"))
-        now = {"touched_lines": ("row_id", replay.lines.select(*LINE_COLUMNS)),
+        now = {"touched_lines": ("row_id", replay.touched),
                "audit_rows": ("change_seq", replay.audit), "rejected_changes": ("change_seq", changes.rejected_changes(replay))}
         if not started:
             start = store.read("sales_audit_log").agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]

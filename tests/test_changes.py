@@ -303,3 +303,24 @@ def test_insert_refuses_repeated_new_keys(spark):
     with pytest.raises(changes.KeyConflict):
         changes.insert_rows(rows.limit(0), rows.union(rows), "region_id")
     assert changes.insert_rows(rows.limit(0), rows, "region_id").count() == 2
+
+
+def test_replay_reads_the_line_table_once(spark):
+    from pyspark.sql import functions as F
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(row_id):
+        read.add(1)
+        return row_id
+
+    lines = small_tables(spark).sales_orders
+    feed = lines.where("row_id < 4").select(
+        F.col("row_id").alias("change_seq"), F.lit("update").alias("op"), F.array(F.lit("sales")).alias("set_columns"),
+        "row_id", *[c for c in LINE_VALUE_COLUMNS if c != "sales"], F.lit(7).cast("decimal(10,4)").alias("sales"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("changed_at"), F.lit("ann").alias("changed_by"))
+    replay = changes.replay_changes(lines.withColumn("row_id", counted.asNondeterministic()("row_id")), feed)
+    assert sorted((r["row_id"], r["sales"]) for r in replay.touched.collect()) == [(i, Decimal(7)) for i in (1, 2, 3)]
+    assert replay.audit.count() == 3
+    assert read.value == 8
