@@ -1,8 +1,10 @@
 """Removed bytes equal those found by looking up every window of every text."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ordercraft.llm import passages
@@ -55,3 +57,18 @@ def test_documents(spark, monkeypatch):
                  + gone.startswith(b"\x01")] += 1
     assert Counter((r["doc_id"], r["text"], bytes(r["kept_bytes"]), len(r["removed_spans"])) for r in out) == expected
     assert passages.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_task_merges_few_texts_at_a_time():
+    seeded = random.Random(3)
+    texts = [seeded.randbytes(2000) for _ in range(1500)]
+    rows = [(i % 1500, i, texts[i % 1500] + b"!" * (i // 1500)) for i in range(3000)]
+    seeded.shuffle(rows)
+    table = pa.table(dict(zip(("anchor", "body_hash", "body"), map(list, zip(*rows)))))
+    tracemalloc.start()
+    found = passages._merge_texts(400)(table).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted((r["anchor"], r["body_hash"], r["low"], r["high"]) for r in found) == sorted(
+        (anchor, body_hash, 0, 1600) for anchor, body_hash, _ in rows)
+    assert peak < 40 * table["body"].nbytes
