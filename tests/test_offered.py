@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from ordercraft import jobs
 from ordercraft.operators import audit, flat, offered, quality
 from ordercraft.plans import trends
 from ordercraft.sources.export import EXPORT_TEXT_SCHEMA, FILE_COLUMNS
@@ -98,3 +99,23 @@ def test_flat_lines_are_written_as_the_export_writes_them(spark):
         "orders_2023_01.csv", "1/5/2023", "100", "0.1", "East")
     assert (got["3"]["profit"], got["6"]["sales"]) == ("0", None)
     assert (orphan["customer_id"], orphan["customer_name"], orphan["product_name"]) == ("c9", None, None)
+
+
+def test_flat_export_returns_what_its_files_hold(spark, tmp_path):
+    t = small_tables(spark)
+    # Made-up names that a CSV file could lose or change.
+    odd = ["", " a ", 'say "x", y', "two\nlines", "end\r", "\r\nstart", '"', "\\", "#1", "é\tü", "\\n", None, '""', "null", "a\rb,c"]
+    products = spark.createDataFrame([(f"p{i}", n, n, "Sub") for i, n in enumerate(odd)],
+                                     "product_id string, product_name string, category string, sub_category string")
+    lines = t.sales_orders.where("row_id = 1").drop("row_id", "product_id").crossJoin(
+        spark.range(len(odd) + 1).selectExpr("id as row_id", "concat('p', id) as product_id")).select(t.sales_orders.columns)
+    t = t.with_table("products", products).with_table("sales_orders", lines.unionByName(t.sales_orders))
+    for name in ("regions", "customers", "products", "sales_orders"):
+        t.get(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    out = jobs.write_flat_export(spark, str(tmp_path))
+    expected = flat.flat_lines(t)
+    assert out.columns == expected.columns
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, expected.collect()))
+    assert set(odd) <= {r["product_name"] for r in out.collect()}
+    # The lines come from the files, so the tables are joined only once.
+    assert all(file.endswith(".csv") for file in out.inputFiles())
